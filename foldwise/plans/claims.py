@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import quote
+from foldwise.functions.random import uniform_hash_sql
 from foldwise.operators import encode as E
 from foldwise.operators import profile as PR
+from foldwise.operators.splits import random_holdout
 from foldwise.sources.schemas import (
     BANK_FEATURES,
     CLAIMS_DROP_COLUMNS,
@@ -496,3 +498,16 @@ __all__ = [
     "bank_schema",
     "claims_schema",
 ]
+
+
+RANDOM_SPLIT_SQL = """
+WITH d AS (SELECT DISTINCT id FROM claims_train),
+r AS (SELECT id, row_number() OVER (ORDER BY {u}, id) AS rk, count(*) OVER () AS n FROM d)
+SELECT id, rk <= ceil(0.33 * n) AS is_test FROM r
+""".replace("{u}", uniform_hash_sql(1, "id"))
+
+
+def random_split(spark: SparkSession, data_dir: str, share: float = 0.33) -> DataFrame:
+    """Repeatable unstratified holdout of the distinct labelled claims rows."""
+    ids = _claims(spark, data_dir).select("id").distinct()
+    return random_holdout(ids, "id", share, 1).select("id", "is_test")
