@@ -105,3 +105,20 @@ def hash_rank_within(
     )
 
 
+
+
+def position_within(
+    df: DataFrame, group_col: str, order_cols: Sequence[str], out_col: str = "i"
+) -> DataFrame:
+    """0-based position of each row within its group in ``order_cols`` order.
+
+    A global position over (group, order) minus the group's first position;
+    the group starts table has one row per group.
+    """
+    positioned = global_position(df, [group_col, *order_cols], "_gpos")
+    starts = positioned.groupBy(group_col).agg(F.min("_gpos").alias("_gstart"))
+    return (
+        positioned.join(starts, group_col)
+        .withColumn(out_col, (F.col("_gpos") - F.col("_gstart")).cast("bigint"))
+        .drop("_gpos", "_gstart")
+    )
