@@ -142,20 +142,17 @@ def apply_codes(
 ) -> DataFrame:
     """Replace each string column by its code (NULL gives ``na_code``).
 
-    Rows are unpivoted, joined to the dictionary on (column, level), and
-    pivoted back with a grouped ``first`` per id; the dictionary never
-    leaves the cluster.
+    Rows are unpivoted, joined to the dictionary on (column, level) and
+    pivoted back by id.  A low-cardinality column puts most rows on a few
+    (column, level) keys, so a shuffle join would be skewed: the dictionary
+    is broadcast when its measured size allows, otherwise AQE's skew-join
+    splitting handles the hot keys.
     """
-    long = to_long(df.select(id_col, *columns), [id_col], columns, "column_name", "level")
     dictionary = codes.select("column_name", "level", "code")
-    # A low-cardinality column puts most rows on a handful of (column, level)
-    # keys, so a shuffle join would be skewed.  Broadcast the dictionary when
-    # its measured size allows; otherwise AQE's skew-join splitting applies.
-    n_entries = dictionary.count()
-    if n_entries <= MAX_BROADCAST_DICTIONARY:
+    if dictionary.count() <= MAX_BROADCAST_DICTIONARY:
         dictionary = F.broadcast(dictionary)
-    coded = long.join(dictionary, ["column_name", "level"], "left")
-    coded = coded.select(
+    long = to_long(df.select(id_col, *columns), [id_col], columns, "column_name", "level")
+    coded = long.join(dictionary, ["column_name", "level"], "left").select(
         id_col,
         "column_name",
         F.when(F.col("level").isNull(), F.lit(na_code)).otherwise(F.col("code")).alias("code"),
