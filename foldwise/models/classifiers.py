@@ -62,8 +62,8 @@ class Preset:
                 regParam=1.0 / (p.get("C", 0.1) * max(n_rows, 1)),
                 elasticNetParam=1.0 if p.get("penalty", "l2") == "l1" else 0.0,
                 standardization=False,
-                maxIter=p.get("max_iter", 40),
-                tol=1e-6,
+                maxIter=p.get("max_iter", 30),
+                tol=p.get("tol", 1e-4),
             )
             if weight_col:
                 lr.setWeightCol(weight_col)
@@ -74,6 +74,7 @@ class Preset:
                 elasticNetParam=p.get("l1_ratio", 0.1),
                 standardization=False,
                 maxIter=p.get("max_iter", 5000),
+                tol=p.get("tol", 1e-4),
             )
         if self.kind in ("random_forest", "extra_trees"):
             return RandomForestClassifier(
