@@ -362,9 +362,9 @@ def drop_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _constant_sql(table: str, cols: Sequence[str], numeric: set[str]) -> str:
-    fmt = lambda c: _clean(c) if c in numeric else c
     parts = ", ".join(
-        f"struct_pack(column_name := '{c}', v := CAST({fmt(c)} AS VARCHAR))" for c in cols
+        f"struct_pack(column_name := '{c}', v := CAST({_clean(c) if c in numeric else c} AS VARCHAR))"
+        for c in cols
     )
     return f"""
 SELECT '{table}' AS table_name, u.column_name FROM (SELECT unnest([{parts}]) AS u FROM {table})
