@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -37,8 +38,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a scratch one only when unset.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that setting
-    always wins.  Only an unconfigured (local, test) session gets a fresh
-    temporary folder.
+    always wins.  Only a session on one machine may go without it: it gets a
+    fresh temporary folder.  On a cluster a missing setting is an error, since
+    executors could not read each other's files.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -48,6 +50,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return configured
     if current is not None:
         return current
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     scratch = tempfile.mkdtemp(prefix="foldwise-ckpt-")
     spark.sparkContext.setCheckpointDir(scratch)
     spark.conf.set("spark.checkpoint.dir", scratch)
@@ -55,6 +59,37 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path for an intermediate table under the session's checkpoint folder."""
-    base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, name)
+    """A path of this call's own under the session's checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+class Scratch:
+    """Intermediate tables of one run, written to the session's checkpoint folder.
+
+    A written table cuts the lineage: lost executors cost at most the tasks
+    since the last table.  Leaving the ``with`` block removes every table that
+    was not named in ``keep``.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.root = spark, scratch_path(spark, name)
+        self._made: list[str] = []
+        self._kept: set[str] = set()
+
+    def table(self, df: DataFrame, keep: bool = False) -> DataFrame:
+        """Write ``df`` and return the written table."""
+        path = f"{self.root}/{len(self._made)}"
+        self._made.append(path)
+        if keep:
+            self._kept.add(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *exc: object) -> None:
+        for path in self._made:
+            if path not in self._kept:
+                where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                where.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(where, True)
