@@ -115,12 +115,15 @@ def set_id(grams: np.ndarray) -> int:
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
+    """(node, grams) of ``docs`` with the node that they stand for."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column(0), words))
-            yield pa.RecordBatch.from_arrays([pa.array(map(set_id, sets), pa.int64()), _lists(sets)], ["node", "grams"])
+            sets = list(shingle_sets(batch.column(1), words))
+            own = np.array([set_id(grams) for grams in sets], np.int64) == batch.column(0).to_numpy()
+            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(sets)], ["node", "grams"]).filter(pa.array(own))
 
-    return docs.select("text").mapInArrow(read, "node long, grams array<long>")
+    return docs.select("node", "text").mapInArrow(read, "node long, grams array<long>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -149,10 +152,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         same = F.first(F.struct(F.col("n_shingles").alias("size"), "matches", "prefix")).alias("same")
         texts = tables.table(signatures.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), same).select("node", "doc_id", "same.*"))
         postings = texts.select("node", "size", "matches", F.explode("prefix").alias("gram"))
-        shared = postings.groupBy("gram").agg(F.count("*").alias("holders")).filter("holders > 1").select("gram")
+        held = postings.groupBy("gram").agg(F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most"))
+        shared = held.filter((F.col("n") > 2) | ((F.col("n") == 2) & (100 * F.col("least") >= percent * F.col("most")))).select("gram")
         postings = tables.table(postings.join(shared, "gram"))
-        wanted = texts.join(postings.select("node").distinct(), "node").select("doc_id")
-        sets = tables.table(_sets(docs.join(wanted, "doc_id", "left_semi"), words).dropDuplicates(["node"]))
+        wanted = tables.table(texts.select("node", "doc_id").join(postings.select("node").distinct(), "node"))
+        sets = tables.table(_sets(docs.join(wanted, "doc_id"), words))
         groups = _components(tables, postings, sets, percent)
 
         named = texts.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -183,7 +187,7 @@ def _components(tables: Scratch, postings: DataFrame, sets: DataFrame, percent:
         else:
             found = _pivot_pairs(placed.join(main.select("gram"), "gram"), turn, alike)
         known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = connected_components(tables, tables.table(known.unionByName(_similar(found, sets, percent))))
+        groups = connected_components(tables, tables.table(known.unionByName(_similar(tables.table(found), sets, percent))))
         if last:
             break
     return groups
