@@ -82,7 +82,7 @@ class Scratch:
         self._made.append(path)
         if keep:
             self._kept.add(path)
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
