@@ -92,7 +92,8 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, k
     gone = tables.table(found.groupBy("doc_id").agg(F.collect_set(F.struct("a", "b")).alias("gone")), keep=True)
     # The row travels as one column, so that its names can't clash with ours.
     rows = docs.select(F.struct("*").alias("row"))
-    marked = rows.join(gone.withColumnRenamed("doc_id", "of_doc"), F.col("row.doc_id") == F.col("of_doc"), "left")
+    # The dropped keys grow with the documents, so both sides are shuffled at any size.
+    marked = rows.join(gone.withColumnRenamed("doc_id", "of_doc").hint("merge"), F.col("row.doc_id") == F.col("of_doc"), "left")
     split = F.split("row.text", "\n", -1)
     stays = F.transform(line_keys(F.col("row.text"), min_chars), lambda key: key.isNull() | ~F.array_contains("gone", key))
     kept = F.filter(F.arrays_zip(split.alias("line"), stays.alias("stays")), lambda x: x["stays"])

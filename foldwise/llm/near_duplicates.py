@@ -9,14 +9,14 @@ costs more postings but asks for more matches before a pair is verified.  A pair
 is verified once it shares as many prefix n-grams as the smaller L of the two.
 
 Large groups of similar texts would have a quadratic number of pairs.  As the
-result is the connected components, the job first links documents to a few
-pivots per shared n-gram, and then looks only for pairs between different
-components, which is exact.
+result is the connected components, the job first links the holders of
+much shared n-grams to a few pivots, and then looks only for pairs between
+different components, which is exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +28,12 @@ from foldwise.llm.words import shingle_sets
 from foldwise.session import Scratch
 
 SKETCH_BITS = 18
+SIEVE_BITS = 22
 MAX_MATCHES = 8
-VERIFY_COST = 8.0
+CHANCE_HOLDERS = 0.2
 PIVOT_ROUNDS = 2
 PAIRS_PER_POSTING = 10
+LARGE_GROUP = 16
 
 
 def _need(n: np.ndarray, percent: int) -> np.ndarray:
@@ -72,17 +74,18 @@ def ngram_frequencies(docs: DataFrame, words: int) -> np.ndarray:
 def prefix(grams: np.ndarray, excess: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """The prefix of a set of n-grams, and how many matches it asks for.
 
-    ``excess`` is how many other documents seem to hold an n-gram of its bucket.
-    With L matches the prefix meets ``sum(excess)`` postings, and at most a
-    ``1 / L`` share of them are pairs to verify; the L with the least cost wins.
+    ``excess`` is how many other documents seem to hold an n-gram of its bucket;
+    even a rare one has ``CHANCE_HOLDERS``.  With L matches the prefix meets
+    ``sum(excess)`` postings, and at most a ``1 / L`` share of them become pairs,
+    each of which costs a look at whole sets.  The L with the least cost wins.
     """
     seen = excess[_bucket(grams)]
     order = np.lexsort((grams, seen))
     need = int(_need(len(grams), percent))
     shortest = len(grams) - need + 1
-    met = np.cumsum(seen[order])[shortest - 1 : shortest - 1 + min(MAX_MATCHES, need)]
+    met = np.cumsum(seen[order] + CHANCE_HOLDERS)[shortest - 1 : shortest - 1 + min(MAX_MATCHES, need)]
     matches = np.arange(1, len(met) + 1)
-    best = int(np.argmin(met * (1 + VERIFY_COST / matches) + matches))
+    best = int(np.argmin(met + matches + met / matches * len(grams) / 10))
     return grams[order[: shortest + best]], best + 1
 
 
@@ -114,20 +117,32 @@ def set_id(grams: np.ndarray) -> int:
     return int(np.uint64(total).view(np.int64))
 
 
-def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """(node, grams) of ``docs`` with the node that they stand for."""
+def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """(node, grams) of the documents in ``wanted`` (doc_id), and of a few others.
+
+    A bit table of fixed size tells which documents to read, so no text is moved.
+    The fuller it is, the more sets come without need; none is ever missing.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << SIEVE_BITS))
+    bits = wanted.select(place.alias("place")).groupBy(F.floor(F.col("place") / 64).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, int(place % 64))")).alias("bits")).toPandas()
+    sieve = np.zeros(1 << (SIEVE_BITS - 6), np.int64)
+    sieve[bits["at"].to_numpy(np.int64)] = bits["bits"]
+    shared = docs.sparkSession.sparkContext.broadcast(np.unpackbits(sieve.view(np.uint8), bitorder="little").astype(bool))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(shared.value[batch.column(0).to_numpy()]))
             sets = list(shingle_sets(batch.column(1), words))
-            own = np.array([set_id(grams) for grams in sets], np.int64) == batch.column(0).to_numpy()
-            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(sets)], ["node", "grams"]).filter(pa.array(own))
+            yield pa.RecordBatch.from_arrays([pa.array(map(set_id, sets), pa.int64()), _lists(sets)], ["node", "grams"])
 
-    return docs.select("node", "text").mapInArrow(read, "node long, grams array<long>")
+    return docs.select(place.alias("place"), "text").mapInArrow(read, "node long, grams array<long>")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(tables: Scratch, pairs: DataFrame, texts: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
+    pairs = tables.table(pairs)
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = tables.table(_sets(docs, texts.select("node", "doc_id").join(nodes, "node"), words))
     a = sets.select(F.col("node").alias("a"), F.col("grams").alias("of_a"))
     b = sets.select(F.col("node").alias("b"), F.col("grams").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
@@ -155,9 +170,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         held = postings.groupBy("gram").agg(F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most"))
         shared = held.filter((F.col("n") > 2) | ((F.col("n") == 2) & (100 * F.col("least") >= percent * F.col("most")))).select("gram")
         postings = tables.table(postings.join(shared, "gram"))
-        wanted = tables.table(texts.select("node", "doc_id").join(postings.select("node").distinct(), "node"))
-        sets = tables.table(_sets(docs.join(wanted, "doc_id"), words))
-        groups = _components(tables, postings, sets, percent)
+        groups = _components(tables, postings, lambda pairs: _similar(tables, pairs, texts, docs, words, percent), percent)
 
         named = texts.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -168,28 +181,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return tables.table(result, keep=True)
 
 
-def _components(tables: Scratch, postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _components(tables: Scratch, postings: DataFrame, similar: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """(node, component) of all texts that are similar to another one."""
-    spark: SparkSession = postings.sparkSession
-    groups = spark.createDataFrame([], "node long, component long")
+    groups = postings.sparkSession.createDataFrame([], "node long, component long")
     alike = F.least("size", "other_size") * 100 >= percent * F.greatest("size", "other_size")
     for turn in range(PIVOT_ROUNDS + 1):
         placed = postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         by_group = placed.groupBy("gram", "component").agg(F.count("*").alias("n"))
         main = by_group.groupBy("gram").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
         main = main.select("gram", F.col("main.component").alias("main"), (F.col("n") - F.col("main.n")).alias("rest"), "n").filter("rest > 0")
-        left = main.agg(F.sum(F.col("rest") * F.col("n")), F.sum("n")).first()
-        if left[0] is None:
-            break
-        last = turn == PIVOT_ROUNDS or left[0] <= PAIRS_PER_POSTING * left[1]
+        met, all_postings = main.agg(F.sum(F.col("rest") * F.col("n")), F.sum("n")).first()
+        if met is None:
+            return groups
+        last = turn == PIVOT_ROUNDS or met <= PAIRS_PER_POSTING * all_postings
         if last:
             found = _remaining_pairs(placed.join(main.select("gram", "main"), "gram"), alike)
         else:
-            found = _pivot_pairs(placed.join(main.select("gram"), "gram"), turn, alike)
+            found = _pivot_pairs(placed.join(main.filter(F.col("n") >= LARGE_GROUP).select("gram"), "gram"), turn, alike)
         known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = connected_components(tables, tables.table(known.unionByName(_similar(tables.table(found), sets, percent))))
+        groups = connected_components(tables, tables.table(known.unionByName(similar(found))))
         if last:
-            break
+            return groups
     return groups
 
 

@@ -9,6 +9,7 @@ Only one number per partition leaves its task.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from foldwise.session import Scratch
 WORDS_KEPT = 1_000_000
 
 
-class WordIds(dict):
+class WordIds:
     """The token ids of words, as little-endian 32-bit numbers.
 
     It fits tokenizers that never join text across white space, which makes a
@@ -35,17 +36,18 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.ids: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         words = text.encode().split()
-        new = list(set(words).difference(self))
+        new = list(set(words).difference(self.ids))
         if new:
-            if len(self) > WORDS_KEPT:
-                self.clear()
+            if len(self.ids) > WORDS_KEPT:
+                self.ids.clear()
                 new = list(set(words))
             for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                self[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+                self.ids[word] = array("I", found.ids).tobytes()
+        return b"".join(map(self.ids.__getitem__, words))
 
 
 _KNOWN: dict[str, WordIds] = {}
@@ -56,7 +58,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> DataFrame
 
     ``start`` is the number of tokens before the document in its partition ``part``.
     """
-    end = np.array([end_id], "<u4").tobytes()
+    end = array("I", [end_id]).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_file not in _KNOWN:

@@ -8,7 +8,7 @@ text rather than the batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +18,9 @@ SLICE_BYTES = 1 << 21
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
-_BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, np.uint64)
-_BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
+_EXACT_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, np.uint64)
+_FOLDED_VALUES = _EXACT_VALUES.copy()
+_FOLDED_VALUES[65:91] = _EXACT_VALUES[97:123]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEP_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _POWERS: dict[str, np.ndarray] = {}
@@ -64,6 +65,10 @@ class Words:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def owners(self) -> np.ndarray:
+        """For each word, the text of the slice that it is in."""
+        return np.repeat(np.arange(len(self)), np.diff(self.bounds))
+
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) for runs of rows of at most ``limit`` bytes, or one longer row."""
@@ -78,11 +83,20 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.
         row = end
 
 
-def words(texts: pa.Array) -> Iterator[Words]:
-    """The words of every text, slice by slice; a null text has none."""
+def not_blank(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to words."""
+    return ~_BLANK[data]
+
+
+def words(texts: pa.Array, solid_bytes: Callable[[np.ndarray], np.ndarray] = not_blank, fold_case: bool = True) -> Iterator[Words]:
+    """The words of every text, slice by slice; a null text has none.
+
+    ``solid_bytes`` tells which bytes belong to words.
+    """
+    values = _FOLDED_VALUES if fold_case else _EXACT_VALUES
     for first, data, offsets in slices(texts):
         n = len(data)
-        solid = ~_BLANK[data]
+        solid = solid_bytes(data)
         cut = np.zeros(n + 1, bool)
         cut[offsets] = True
         after_gap = cut[:n].copy()
@@ -92,7 +106,7 @@ def words(texts: pa.Array) -> Iterator[Words]:
         starts = np.flatnonzero(solid & after_gap)
         ends = np.flatnonzero(solid & before_gap) + 1
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * _powers("up", _STEP, n), out=sums[1:])
+        np.cumsum(values[data] * _powers("up", _STEP, n), out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * _powers("down", _STEP_INVERSE, n + 1)[starts])
         yield Words(first, data, starts, ends, hashes, np.searchsorted(starts, offsets))
 

@@ -66,10 +66,9 @@ def test_odd_tables(spark):
 
 def test_frequent_ngrams_lengthen_the_prefix():
     grams = np.arange(100, dtype=np.uint64) << np.uint64(50)
-    rare, common = np.zeros(1 << 18, np.float32), np.full(1 << 18, 1000, np.float32)
-    assert [prefix(grams, rare, 85)[1], len(prefix(grams, rare, 85)[0])] == [1, 16]
-    start, matches = prefix(grams, common, 85)
-    assert matches > 1 and len(start) == 15 + matches
+    for common in (0, 1, 1000):
+        start, matches = prefix(grams, np.full(1 << 18, common, np.float32), 85)
+        assert len(start) == 15 + matches and (matches == 8) == (common > 0)
 
 
 def test_whole_documents(spark, small_dir):
