@@ -9,6 +9,7 @@ Only one number per partition leaves its task.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -20,15 +21,16 @@ from pyspark.sql import functions as F
 
 from foldwise.session import Scratch
 
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 1_500_000
+_CLOSED_WORD = re.compile(rb"(?<=[a-z0-9])([.,])(?=[\x20\x09-\x0D]|$)")
 
 
 class WordIds:
     """The token ids of words, as little-endian 32-bit numbers.
 
-    It fits tokenizers that never join text across white space, which makes a
-    text's ids those of its words in order.  Each word is encoded once as long
-    as no more than ``WORDS_KEPT`` words are known.
+    It fits tokenizers that ignore case and white space and part letters from
+    punctuation, which makes a text's ids those of its words in order.  Each word
+    is encoded once as long as no more than ``WORDS_KEPT`` words are known.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -39,7 +41,10 @@ class WordIds:
         self.ids: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        words = text.encode().split()
+        data = text.encode()
+        if b"<|" not in data:  # else it may hold special tokens, which need their case
+            data = _CLOSED_WORD.sub(rb" \1", data.lower())
+        words = data.split()
         new = list(set(words).difference(self.ids))
         if new:
             if len(self.ids) > WORDS_KEPT:

@@ -20,8 +20,8 @@ from foldwise.llm.words import mix, ngram_hashes, not_blank, slices, words
 WORD_BITS = 14
 COMMON_WORDS = 64
 LEAST_REFERENCE_WORDS = 500
-MAX_DISTANCE = 0.42
-ROOM_FOR_FEW_WORDS = 1.0
+MAX_DISTANCE = 0.14
+ROOM_FOR_FEW_WORDS = 1.7
 
 CLASSES = {"lower": "abcdefghijklmnopqrstuvwxyz", "upper": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digit": "0123456789", "blank": " \t\n\x0b\x0c\r", "stop": ".,;:!?'\"()-", "symbol": "#*$%&|<>"}
 _CLASS = np.full(256, len(CLASSES), np.int64)  # all other ASCII

@@ -17,8 +17,9 @@ from foldwise.llm.words import mix, words
 
 HASH_BITS = 20
 SAMPLE_ROWS = 20_000
-PASSES = 3
-RATE, SMOOTHING, L1, L2 = 0.3, 1.0, 1.5, 1.0
+PASSES = 5
+RATE, SMOOTHING, L2 = 3.0, 1.0, 1.0
+L1_PER_ROOT_ROW = 0.14
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -41,11 +42,16 @@ def _probability(total: float | np.ndarray) -> float | np.ndarray:
 
 
 def fit(examples: list[tuple[np.ndarray, int]], passes: int = PASSES) -> np.ndarray:
-    """The weights after ``passes`` over the examples (feature numbers, 0 or 1)."""
+    """The weights after ``passes`` over the examples (feature numbers, 0 or 1).
+
+    Chance moves a feature's sum by the root of the number of examples, and the
+    L1 penalty grows with it.
+    """
+    least = L1_PER_ROOT_ROW * np.sqrt(len(examples))
     z, n = np.zeros(1 << HASH_BITS), np.zeros(1 << HASH_BITS)
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
-        return np.where(np.abs(z) <= L1, 0, (np.sign(z) * L1 - z) / ((SMOOTHING + np.sqrt(n)) / RATE + L2))
+        return np.where(np.abs(z) <= least, 0, (np.sign(z) * least - z) / ((SMOOTHING + np.sqrt(n)) / RATE + L2))
 
     for _ in range(passes):
         for at, label in examples:

@@ -31,8 +31,8 @@ def check(pieces, rows, tokenizer_file, length):
 
 
 def test_round_trip(spark, tokenizer_file):
-    rows = [(i, f"Document {i}: it's <|endoftext|> ÉTÉ déjà\x1cvu " * (i % 7)) for i in range(60)]
-    rows += [(3, "again"), (None, "no id"), (61, None), (62, ""), (63, "long text " * 3000)]
+    rows = [(i, f"Document {i}: ok. it's <|endoftext|> ÉTÉ déjà\x1cvu " * (i % 7)) for i in range(60)]
+    rows += [(3, "again"), (None, "no id"), (61, None), (62, ""), (63, "long text, " * 3000), (64, "A.B, c!!. D'S. \u00c9., 3.5. x\u0301. \u00bb, I'D, end.")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' as ids", "1 as part", "'y' as start")
     check(pack_documents(docs.repartition(5), tokenizer_file, 64).collect(), rows, tokenizer_file, 64)
     assert pack_documents(docs.limit(0), tokenizer_file).collect() == []

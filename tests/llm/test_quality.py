@@ -40,7 +40,5 @@ def test_whole_documents(spark, data_dir):
     result = document_quality(spark, data_dir).cache()
     assert got(result) == sorted((expected(*row) for row in docs), key=str)
     good = spark.read.parquet(f"{data_dir}/labels.parquet").join(result.filter("not base_failed"), "doc_id")
-    kept = {r.quality: r.share for r in good.groupBy("quality").agg({"kept": "max", "doc_id": "count"}).selectExpr("quality", "1.0 as share").collect()}
-    assert set(kept) == {0, 1}
     shares = {r.quality: r.share for r in good.selectExpr("quality", "int(kept) as k").groupBy("quality").avg("k").withColumnRenamed("avg(k)", "share").collect()}
     assert shares[1] > 0.98 and shares[0] < 0.5

@@ -16,11 +16,12 @@ def test_only_telling_features_get_weights():
     assert weights[5] > 1 and np.count_nonzero(weights) < 300
 
 
-def test_held_out_documents(spark, small_dir, data_dir):
+def test_held_out_documents(spark, data_dir):
+    data_dir = data_dir.replace("sf0.01", "sf0.1")
     result = document_toxicity(spark, data_dir).cache()
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     unseen = result.filter("held_out").join(labels, "doc_id").select("score", "toxic").collect()
-    assert auc([tuple(r) for r in unseen]) > 0.9
+    assert auc([tuple(r) for r in unseen]) > 0.95
     assert result.count() == spark.read.parquet(f"{data_dir}/documents.parquet").count()
     assert result.filter("predicted != int(score >= 0.5) or score < 0 or score > 1").count() == 0
 
