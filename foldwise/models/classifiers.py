@@ -62,7 +62,7 @@ class Preset:
                 regParam=1.0 / (p.get("C", 0.1) * max(n_rows, 1)),
                 elasticNetParam=1.0 if p.get("penalty", "l2") == "l1" else 0.0,
                 standardization=False,
-                maxIter=p.get("max_iter", 30),
+                maxIter=p.get("max_iter", 1000),
                 tol=p.get("tol", 1e-4),
             )
             if weight_col:

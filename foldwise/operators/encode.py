@@ -20,8 +20,6 @@ from foldwise.operators.rank import global_position
 
 # Upper bound on the levels a one-hot fit collects for one column.
 MAX_LEVELS_PER_COLUMN = 10_000
-# Largest code dictionary (entries) shipped to every task as a broadcast.
-MAX_BROADCAST_DICTIONARY = 2_000_000
 
 
 def to_long(
@@ -140,28 +138,21 @@ def first_appearance_codes(
 def apply_codes(
     df: DataFrame, codes: DataFrame, columns: Sequence[str], id_col: str = "id", na_code: int = -1
 ) -> DataFrame:
-    """Replace each string column by its code (NULL gives ``na_code``).
+    """Replace each string column by its code (NULL and unknown levels give ``na_code``).
 
     Rows are unpivoted, joined to the dictionary on (column, level) and
-    pivoted back by id.  A low-cardinality column puts most rows on a few
-    (column, level) keys, so a shuffle join would be skewed: the dictionary
-    is broadcast when its measured size allows, otherwise AQE's skew-join
-    splitting handles the hot keys.
+    pivoted back by id.  Nulls stay out of the join, where they would be one
+    hot key per column.  AQE broadcasts a small dictionary and splits the
+    hot keys of a large one.
     """
     dictionary = codes.select("column_name", "level", "code")
-    if dictionary.count() <= MAX_BROADCAST_DICTIONARY:
-        dictionary = F.broadcast(dictionary)
     long = to_long(df.select(id_col, *columns), [id_col], columns, "column_name", "level")
-    coded = long.join(dictionary, ["column_name", "level"], "left").select(
-        id_col,
-        "column_name",
-        F.when(F.col("level").isNull(), F.lit(na_code)).otherwise(F.col("code")).alias("code"),
-    )
+    coded = long.where(F.col("level").isNotNull()).join(dictionary, ["column_name", "level"])
     wide = coded.groupBy(id_col).pivot("column_name", list(columns)).agg(F.first("code"))
     rest = [c for c in df.columns if c not in set(columns)]
-    return df.select(*[quote(c) for c in rest]).join(wide, id_col).select(
-        *[quote(c) for c in df.columns]
-    )
+    joined = df.select(*[quote(c) for c in rest]).join(wide, id_col, "left")
+    known = set(columns)
+    return joined.select(*[F.coalesce(F.col(quote(c)), F.lit(na_code)).alias(c) if c in known else F.col(quote(c)) for c in df.columns])
 
 
 def fit_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:

@@ -30,7 +30,7 @@ def fold_mean(per_fold: DataFrame, key: str, probs: str = "probs", n: int = N_CL
 def export_binary(probs: DataFrame, path: str, id_col: str = "id", header=("ID", "PredictedProb")) -> DataFrame:
     """Write a headed CSV of id and P(class 1); returns the exported rows."""
     out = probs.select(F.col(id_col).cast("bigint").alias(header[0]), F.col("p").alias(header[1]))
-    write_headed_csv(out, path, single_file=True)
+    write_headed_csv(out, path)
     return out
 
 
@@ -38,5 +38,5 @@ def export_classes(probs: DataFrame, base_path: str, run_time: datetime, key: st
                    n: int = N_CLASSES) -> DataFrame:
     """Write c0..c(n-1) then the key as a headed CSV named with the run time (yyyy-MM-dd-HH-mm)."""
     out = probs.select(*[F.col("probs")[k].alias(f"c{k}") for k in range(n)], key)
-    write_headed_csv(out, f"{base_path}_{run_time.strftime('%Y-%m-%d-%H-%M')}", single_file=True)
+    write_headed_csv(out, f"{base_path}_{run_time.strftime('%Y-%m-%d-%H-%M')}")
     return out

@@ -23,7 +23,6 @@ GAME_COLUMNS = ["game_id", "season", "wteam", "lteam", "wscore", "lscore"]
 # Filled ratio for a known team that did not play in a season.
 MISSING_SEASON_RATIO = 0.5
 # Upper bound on distinct seasons collected to the driver as pivot/explode values.
-MAX_SEASONS = 10_000
 
 
 def valid_games(games: DataFrame) -> DataFrame:
@@ -78,13 +77,8 @@ def all_teams(valid: DataFrame) -> DataFrame:
 
 
 def panel_seasons(valid: DataFrame) -> list[int]:
-    """Sorted seasons with at least one valid game (bounded metadata, collected)."""
-    rows = (
-        valid.select("season").distinct().orderBy("season").limit(MAX_SEASONS + 1).collect()
-    )
-    if len(rows) > MAX_SEASONS:
-        raise ValueError(f"more than {MAX_SEASONS} seasons; refusing to build a dense panel")
-    return [r.season for r in rows]
+    """Sorted seasons with at least one valid game: the columns of the ratio matrix."""
+    return sorted(r.season for r in valid.select("season").distinct().collect())
 
 
 def filled_panel(
@@ -94,13 +88,17 @@ def filled_panel(
 ) -> DataFrame:
     """Every known team in every panel season: (season, team, played, win_ratio).
 
-    Each known team row is expanded over the season list (a literal array,
-    not a join), then the played ratios are left-joined on (season, team).
+    Without ``seasons`` these are the seasons with a valid game.  Every team
+    meets every season, as the panel asks for, and the played ratios are
+    left-joined on (season, team).
     """
     if seasons is None:
-        seasons = panel_seasons(valid)
-    season_list = F.array(*[F.lit(int(s)) for s in seasons]).cast("array<int>")
-    grid = all_teams(valid).select(F.explode(season_list).alias("season"), "team")
+        # One row that holds all seasons.
+        listed = F.broadcast(valid.agg(F.collect_set("season").alias("seasons")))
+        grid = all_teams(valid).crossJoin(listed).select(F.explode("seasons").alias("season"), "team")
+    else:
+        season_list = F.array(*[F.lit(int(s)) for s in seasons]).cast("array<int>")
+        grid = all_teams(valid).select(F.explode(season_list).alias("season"), "team")
     ratios = win_ratios(valid).select("season", "team", "win_ratio")
     return (
         grid.join(ratios, ["season", "team"], "left")

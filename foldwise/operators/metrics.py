@@ -9,17 +9,19 @@ sit in one task, and only bucket totals (groups x buckets rows) are shared.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import clip_probability
+from foldwise.operators.rank import bucket_count
 
-ROWS_PER_BUCKET = 2_000_000
-# Bins of the bounded-memory AUC approximation.
-APPROX_AUC_BINS = 1 << 16
+# Bins of the bounded-memory AUC approximation, each with about as many rows.
+APPROX_AUC_BINS = 1000
 
 
 def predicted_class(p: Column, threshold: float = 0.5) -> Column:
@@ -55,12 +57,11 @@ def exact_auc(
             F.count_if(F.col(label) == 0).alias("_neg"),
         )
     )
-    n_scores = per_score.count()
-    buckets = max(1, math.ceil(n_scores / ROWS_PER_BUCKET))
-    bucket = F.least(
-        F.greatest(F.floor(F.col("_p") * buckets), F.lit(0)), F.lit(buckets - 1)
-    ).cast("int")
-    per_score = per_score.withColumn("_b", bucket)
+    # Bounds from the scores themselves: each bucket gets about as many distinct ones.
+    buckets = bucket_count(scores)
+    cuts = per_score.agg(F.percentile_approx("_p", [i / buckets for i in range(1, buckets)] or [0.5], 10 * buckets)).first()[0]
+    splits = [float("-inf"), *sorted({float(c) for c in cuts or [0.5]}), float("inf")]
+    per_score = Bucketizer(splits=splits, inputCol="_p", outputCol="_b").transform(per_score.withColumn("_p", F.col("_p").cast("double")))
     in_bucket = Window.partitionBy(*g, "_b").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     local = per_score.withColumn("_below", F.coalesce(F.sum("_neg").over(in_bucket), F.lit(0)))
     totals = per_score.groupBy(*g, "_b").agg(F.sum("_neg").alias("_bneg"))
@@ -92,21 +93,31 @@ def approx_auc(
     p: str = "p",
     bins: int = APPROX_AUC_BINS,
 ) -> DataFrame:
-    """ROC AUC per group from a fixed histogram of scores in [0, 1].
+    """ROC AUC per group from a histogram of its scores.
 
-    Memory is bounded by groups x ``bins`` whatever the table size; pairs in
-    the same bin count one half.  Also returns ``n``, the rows used.
+    Pairs in the same bin count one half.  The bins are quantiles of the group's
+    own scores, so a bin holds about a ``1 / bins`` share of its rows besides ties,
+    and at most twice that share of the larger class: the error stays below
+    ``2 / bins`` however the scores are concentrated.  Memory is bounded by
+    groups x ``bins``.  Also returns ``n``, the rows used.
     """
     g = list(group_cols)
-    b = F.least(F.greatest(F.floor(F.col(p) * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
-    hist = (
-        scores.where(F.col(p).isNotNull())
-        .groupBy(*g, b.alias("_b"))
-        .agg(
-            F.count_if(F.col(label) == 1).alias("_pos"),
-            F.count_if(F.col(label) == 0).alias("_neg"),
-        )
-    )
+    used = scores.where(F.col(p).isNotNull()).select(F.struct(*g).alias("_g") if g else F.lit("").alias("_g"), F.col(label).cast("int").alias("_y"), F.col(p).cast("double").alias("_p"))
+    used = used.withColumn("_k", F.to_json(F.struct("_g")))
+    cuts = used.groupBy("_k").agg(F.percentile_approx("_p", [i / bins for i in range(1, bins)], 10 * bins).alias("cuts"))
+    bounds = {r._k: np.unique(r.cuts) for r in cuts.collect()}
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for k, rows in batch.groupby("_k"):
+                # A bound and the open range above it are bins of their own.
+                at = np.searchsorted(bounds[k], rows["_p"], "left") + np.searchsorted(bounds[k], rows["_p"], "right")
+                yield pd.DataFrame({"_k": k, "_y": rows["_y"], "_b": at})
+
+    binned = used.select("_k", "_y", "_p").mapInPandas(place, "_k string, _y int, _b int")
+    hist = binned.groupBy("_k", "_b").agg(F.count_if(F.col("_y") == 1).alias("_pos"), F.count_if(F.col("_y") == 0).alias("_neg"))
+    names = used.select("_k", "_g").distinct()
+    hist = hist.join(names, "_k").select(*([f"_g.{c}" for c in g]), "_b", "_pos", "_neg")
     w = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.withColumn("_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
     agg = hist.groupBy(*g).agg(

@@ -14,6 +14,7 @@ from foldwise.functions.random import uniform_hash_sql
 from foldwise.operators import images as I
 from foldwise.operators import splits as S
 from foldwise.operators.rank import global_position, position_within
+from foldwise.session import scratch_path
 from foldwise.sources.tables import read_table
 from foldwise.sources.writers import overwrite_roundtrip, resolve_path
 
@@ -278,9 +279,10 @@ def ingest_image_files(
 ) -> DataFrame:
     """Reconcile manifest and decoded files; report problems per split.
 
-    With ``out_dir``, writes the unreadable files (quarantine, with origin)
+    Under ``out_dir``, by default a new folder of the run, it writes the unreadable files (quarantine, with origin)
     and the reconciled table of readable, labelled training images.
     """
+    out_dir = out_dir or scratch_path(spark, "ingest_image_files")
     manifest = _manifest(spark, data_dir)
     files = I.with_path_parts(_files(spark, data_dir))
     listed = I.normalized_manifest(manifest).select("img").distinct()
@@ -312,13 +314,12 @@ def ingest_image_files(
             for c in ("listed_missing", "unlisted", "class_mismatch", "repeated_manifest_rows")
         ],
     )
-    if out_dir is not None:
-        files.where(~I.readable(files)).select("origin", "split", "img").write.mode(
-            "overwrite"
-        ).parquet(os.path.join(out_dir, "quarantine"))
-        train.where(I.readable(files)).join(by_img, "img").write.mode("overwrite").parquet(
-            os.path.join(out_dir, "train_images")
-        )
+    files.where(~I.readable(files)).select("origin", "split", "img").write.mode(
+        "overwrite"
+    ).parquet(os.path.join(out_dir, "quarantine"))
+    train.where(I.readable(files)).join(by_img, "img").write.mode("overwrite").parquet(
+        os.path.join(out_dir, "train_images")
+    )
     return out
 
 
@@ -390,11 +391,11 @@ def prepare_images(
     Unreadable files are left out (the ingest job quarantines them).  With
     ``out_path``, the table is written with shape (1, 64, 64) after a NaN guard.
     """
+    out_path = out_path or scratch_path(spark, "prepare_images")
     out = prepared_images(_files(spark, data_dir))
-    if out_path is not None:
-        refuse_nan(out)
-        out.select(
-            "img", "split", "i", F.lit(1).alias("channels"), F.lit(64).alias("height"),
-            F.lit(64).alias("width"), "pixels",
-        ).write.mode("overwrite").parquet(resolve_path(out, out_path))
+    refuse_nan(out)
+    out.select(
+        "img", "split", "i", F.lit(1).alias("channels"), F.lit(64).alias("height"),
+        F.lit(64).alias("width"), "pixels",
+    ).write.mode("overwrite").parquet(resolve_path(out, out_path))
     return out

@@ -13,7 +13,9 @@ from pyspark.sql import types as T
 
 from foldwise.functions.columns import quote
 from foldwise.operators import games as G
+from foldwise.session import scratch_path
 from foldwise.sources.schemas import bank_schema, claims_schema
+from foldwise.sources.writers import append_new
 from foldwise.sources.tables import read_table
 
 CONTESTS = {
@@ -81,23 +83,24 @@ def ingest_claims_files(
     Fails if a contest's train and test feature columns differ.  With
     ``out_dir``, writes one clean table per file: one row per id, NaN as NULL.
     """
+    out_dir = out_dir or scratch_path(spark, "ingest_claims_files")
     reports = []
     for contest, (train_schema, test_schema) in CONTESTS.items():
         train = read_table(spark, data_dir, f"{contest}_train", train_schema)
         test = read_table(spark, data_dir, f"{contest}_test", test_schema)
-        train_feats = [c for c in train.columns if c not in ("id", "target")]
-        test_feats = [c for c in test.columns if c != "id"]
-        if train_feats != test_feats:
-            raise ValueError(f"{contest}: train and test feature columns differ")
+        # The files' own columns: a declared schema would fill a missing one with nulls.
+        stored = [set(read_table(spark, data_dir, f"{contest}_{part}").columns) for part in ("train", "test")]
+        missing = [sorted(set(df.columns) - own) for df, own in zip((train, test), stored)]
+        if any(missing) or stored[0] - {"target"} != stored[1] - {"target"}:
+            raise ValueError(f"{contest}: train and test feature columns differ: {sorted(stored[0] ^ stored[1])}, missing {missing}")
         overlap = (
             train.select("id").distinct().join(test.select("id").distinct(), "id")
             .agg(F.count(F.lit(1)).cast("bigint").alias("id_overlap"))
         )
         for name, df, is_train in ((f"{contest}_train", train, True), (f"{contest}_test", test, False)):
             reports.append(_file_report(df, name, is_train).crossJoin(overlap))
-            if out_dir is not None:
-                clean = _nan_to_null(df.dropDuplicates(["id"]))
-                clean.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+            clean = _nan_to_null(df.dropDuplicates(["id"]))
+            clean.write.mode("overwrite").parquet(os.path.join(out_dir, name))
     return reduce(DataFrame.unionByName, reports)
 
 
@@ -181,10 +184,15 @@ def split_games(games: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_season_games(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Season report of the raw results; with ``out_dir``, writes clean and quarantine tables."""
+    """Season report of the raw results; upserts the clean and quarantine tables under ``out_dir``.
+
+    Rows with one game_id are copies, so the upsert appends the games that a table
+    doesn't have yet.  Slices may come in any order and again after a restart.
+    ``out_dir`` is by default a new folder of the run.
+    """
+    out_dir = out_dir or scratch_path(spark, "ingest_season_games")
     games = read_table(spark, data_dir, "season_games", SEASON_GAMES_SCHEMA)
-    if out_dir is not None:
-        clean, quarantine = split_games(games)
-        clean.write.mode("overwrite").parquet(os.path.join(out_dir, "games"))
-        quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    clean, quarantine = split_games(games)
+    for name, rows in (("games", clean), ("quarantine", quarantine)):
+        append_new(rows, os.path.join(out_dir, name), "game_id")
     return season_games_report(games)

@@ -22,22 +22,25 @@ from foldwise.operators import splits as S
 from foldwise.plans import bank as BK
 from foldwise.plans import mixed as MX
 from foldwise.plans.claims import feature_columns
-from foldwise.session import ensure_checkpoint_dir
+from foldwise.session import ensure_checkpoint_dir, scratch_path
 from foldwise.sources.tables import read_table
 from foldwise.sources.writers import resolve_path, write_headed_csv
 
-# Contest presets (tree and round counts scaled down; pass larger ones on a cluster).
+# Contest presets with small tree and round counts; 30 is the deepest tree that MLlib grows.
 LOGISTIC_BALANCED = C.Preset("logistic", {"penalty": "l2", "C": 0.1})
 LOGISTIC_L1 = C.Preset("logistic", {"penalty": "l1", "C": 0.1})
-ELASTIC_NET = C.Preset("elastic_net", {"alpha": 0.001, "l1_ratio": 0.1, "max_iter": 40})
-RANDOM_FOREST = C.Preset("random_forest", {"n_estimators": 20, "max_features": 50, "max_depth": 12})
-EXTRA_TREES = C.Preset("extra_trees", {"n_estimators": 20, "max_features": 50, "max_depth": 12})
+ELASTIC_NET = C.Preset("elastic_net", {"alpha": 0.001, "l1_ratio": 0.1, "max_iter": 5000})
+RANDOM_FOREST = C.Preset("random_forest", {"n_estimators": 20, "max_features": 50, "max_depth": 30})
+EXTRA_TREES = C.Preset("extra_trees", {"n_estimators": 20, "max_features": 50, "max_depth": 30})
 BOOSTED = C.Preset(
-    "boosted", {"rounds": 10, "rate": 0.01, "max_depth": 6, "subsample": 0.96, "colsample": 0.45}
+    "boosted", {"rounds": 10, "rate": 0.01, "max_depth": 9, "subsample": 0.96, "colsample": 0.45}
 )
 BOOSTED_CV_CAP = C.Preset(
     "boosted", {"rounds": 12, "rate": 0.1, "max_depth": 5, "subsample": 0.96, "colsample": 0.45}
 )
+STACK_BOOSTED = C.Preset(
+    "boosted", {"rounds": 12, "rate": 0.01, "max_depth": 9, "subsample": 0.96, "colsample": 0.45}
+)
 HOLDOUT_SHARE = 0.3
 
 
@@ -129,11 +132,11 @@ def extra_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_trees_cv(spark: SparkSession, data_dir: str, curve_path: str | None = None) -> DataFrame:
     """Boosting with the round count chosen by 3-fold CV and early stopping, refitted, holdout scored."""
+    curve_path = curve_path or scratch_path(spark, "boosted_trees_cv")
     rows, feats = claims_rows(spark, data_dir)
     fitting = rows.where("is_train AND NOT holdout")
     model, best, curve = B.fit_cv_boosting(fitting, feats, "target", "id", BOOSTED_CV_CAP)
-    if curve_path is not None:
-        B.curve_table(spark, curve).write.mode("overwrite").parquet(curve_path)
+    B.curve_table(spark, curve).write.mode("overwrite").parquet(curve_path)
     scored = C.score(model, rows.where("is_train AND holdout"), feats, ["id", F.col("target").alias("label")])
     return scored.withColumn("best_rounds", F.lit(best).cast("int"))
 
@@ -203,14 +206,21 @@ def load_run(spark: SparkSession, path: str):
 
 
 def model_run_roundtrip(spark: SparkSession, data_dir: str, path: str = "logistic_run") -> DataFrame:
-    """Save the fitted balanced logistic model with its run record, restore the record."""
+    """Save the fitted balanced logistic model with its run record, restore both, and compare their predictions."""
     rows, feats = bank_rows(spark, data_dir)
     train = _weighted(rows.where("is_train AND NOT holdout"))
     model, _ = C.fit(LOGISTIC_BALANCED, train, feats, "target", "weight")
     preset = C.Preset("logistic", {"C": 0.1, "penalty": "l2", "class_weight": "balanced"})
     target = resolve_path(rows, path)
-    save_run(model, preset, {}, target)
-    _, record = load_run(spark, target)
+    holdout = rows.where("is_train AND holdout")
+    labelled = ["id", F.col("target").alias("label")]
+    metrics = M.binary_metrics(C.score(model, holdout, feats, labelled), []).first().asDict()
+    save_run(model, preset, metrics, target)
+    restored, record = load_run(spark, target)
+    test = rows.where("NOT is_train")
+    before, after = C.score(model, test, feats, ["id"]), C.score(restored, test, feats, ["id"]).withColumnRenamed("p", "q")
+    if before.join(after, "id").where("p != q").count():
+        raise RuntimeError("the restored model predicts something else")
     return record.select("model_type", F.explode("params").alias("param", "value"))
 
 
@@ -219,28 +229,27 @@ def train_validate_export(
 ) -> DataFrame:
     """Cross-validate, score the holdout, save and reload, refit on all labelled rows, export.
 
-    With ``out_dir``: per-fold metrics, their summary, the holdout metrics,
+    Written under ``out_dir``, by default a new folder of the run: per-fold metrics, their summary, the holdout metrics,
     the saved model with its run record and the headed CSV ``ID,PredictedProb``.
     """
+    out_dir = out_dir or scratch_path(spark, "train_validate_export")
     rows, feats = bank_rows(spark, data_dir)
     eval_train = rows.where("is_train AND NOT holdout")
-    if out_dir is not None:
-        per_fold = M.binary_metrics(kfold_scores(eval_train, feats, LOGISTIC_BALANCED, True), ["fold"])
-        per_fold.write.mode("overwrite").parquet(os.path.join(out_dir, "fold_metrics"))
-        M.fold_summary(per_fold.withColumn("_all", F.lit(0)), ["_all"]).drop("_all").write.mode(
-            "overwrite"
-        ).parquet(os.path.join(out_dir, "fold_summary"))
-        model, _ = C.fit(LOGISTIC_BALANCED, _weighted(eval_train), feats, "target", "weight")
-        held = C.score(model, rows.where("is_train AND holdout"), feats, ["id", F.col("target").alias("label")])
-        hm = M.binary_metrics(held, []).first().asDict()
-        spark.createDataFrame([hm]).write.mode("overwrite").parquet(os.path.join(out_dir, "holdout_metrics"))
-        save_run(model, LOGISTIC_BALANCED, {k: hm[k] for k in SIX}, os.path.join(out_dir, "run"))
+    per_fold = M.binary_metrics(kfold_scores(eval_train, feats, LOGISTIC_BALANCED, True), ["fold"])
+    per_fold.write.mode("overwrite").parquet(os.path.join(out_dir, "fold_metrics"))
+    M.fold_summary(per_fold.withColumn("_all", F.lit(0)), ["_all"]).drop("_all").write.mode(
+        "overwrite"
+    ).parquet(os.path.join(out_dir, "fold_summary"))
+    model, _ = C.fit(LOGISTIC_BALANCED, _weighted(eval_train), feats, "target", "weight")
+    held = C.score(model, rows.where("is_train AND holdout"), feats, ["id", F.col("target").alias("label")])
+    hm = M.binary_metrics(held, []).first().asDict()
+    spark.createDataFrame([hm]).write.mode("overwrite").parquet(os.path.join(out_dir, "holdout_metrics"))
+    save_run(model, LOGISTIC_BALANCED, {k: hm[k] for k in SIX}, os.path.join(out_dir, "run"))
     full, _ = C.fit(LOGISTIC_BALANCED, _weighted(rows.where("is_train")), feats, "target", "weight")
     out = C.score(full, rows.where("NOT is_train"), feats, [F.col("id").alias("ID")]).withColumnRenamed(
         "p", "PredictedProb"
     )
-    if out_dir is not None:
-        write_headed_csv(out, os.path.join(out_dir, "submission"), single_file=True)
+    write_headed_csv(out, os.path.join(out_dir, "submission"))
     return out
 
 
@@ -248,14 +257,16 @@ def grid_search(
     spark: SparkSession,
     data_dir: str,
     grid: dict[str, list] | None = None,
-    trials_path: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Every logistic (C, penalty) combination by 3-fold CV on evaluation-train bank rows.
 
     The fold data is cached once and every combination is fitted on the same
-    folds; the lowest mean held-out log loss wins (ties to grid order) and is
-    refitted on the whole part.
+    folds; the lowest mean held-out log loss wins (ties to grid order), is
+    refitted on the whole part and saved as ``best`` under ``out_dir``, beside
+    the ``trials`` table.
     """
+    out_dir = out_dir or scratch_path(spark, "grid_search")
     grid = grid or {"C": [0.01, 0.1, 1], "penalty": ["l1", "l2"]}
     names = sorted(grid)
     rows, feats = bank_rows(spark, data_dir)
@@ -276,11 +287,11 @@ def grid_search(
         results.append((json.dumps(params, sort_keys=True), sum(losses) / len(losses)))
     best = min(range(len(results)), key=lambda i: (results[i][1], i))
     best_params = json.loads(results[best][0])
-    C.fit(C.Preset("logistic", best_params), part, feats, "target")
-    if trials_path is not None:
-        spark.createDataFrame(trials, "params string, fold int, log_loss double").write.mode(
-            "overwrite"
-        ).parquet(trials_path)
+    refitted, _ = C.fit(C.Preset("logistic", best_params), part, feats, "target")
+    save_run(refitted, C.Preset("logistic", best_params), {"ll": results[best][1]}, os.path.join(out_dir, "best"))
+    spark.createDataFrame(trials, "params string, fold int, log_loss double").write.mode(
+        "overwrite"
+    ).parquet(os.path.join(out_dir, "trials"))
     part.unpersist()
     return spark.createDataFrame(
         [(p, ll, i == best) for i, (p, ll) in enumerate(results)],
@@ -293,13 +304,13 @@ def grid_search(
 
 def refit_and_score(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
     """Random forest refitted on every labelled claims row, scoring every unlabelled row."""
+    csv_path = csv_path or scratch_path(spark, "refit_and_score")
     rows, feats = claims_rows(spark, data_dir)
     model, _ = C.fit(RANDOM_FOREST, rows.where("is_train"), feats, "target")
     out = C.score(model, rows.where("NOT is_train"), feats, ["id"])
-    if csv_path is not None:
-        write_headed_csv(
-            out.select(F.col("id").alias("ID"), F.col("p").alias("PredictedProb")), csv_path, True
-        )
+    write_headed_csv(
+        out.select(F.col("id").alias("ID"), F.col("p").alias("PredictedProb")), csv_path
+    )
     return out
 
 
@@ -395,7 +406,7 @@ def stack_extra_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stack_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """CV-stopped boosting top model (depth 9) on the member probabilities."""
-    return _stack(spark, data_dir, BOOSTED_CV_CAP, cv=True)
+    return _stack(spark, data_dir, STACK_BOOSTED, cv=True)
 
 
 # --- head-to-head pairs -----------------------------------------------------------------
@@ -409,9 +420,10 @@ def pair_predictions(
 ) -> DataFrame:
     """Balanced L1 logistic model on half the labelled pairs; P(team1 wins) for every request.
 
-    With ``out_dir``: the holdout accuracy, the coefficient table and the
+    Written under ``out_dir``, by default a new folder of the run: the holdout accuracy, the coefficient table and the
     headed CSV ``Id,Pred``.  The model is not refitted on the held-out half.
     """
+    out_dir = out_dir or scratch_path(spark, "pair_predictions")
     from foldwise.plans import pairs as PA
 
     games = read_table(spark, data_dir, "season_games")
@@ -423,14 +435,13 @@ def pair_predictions(
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in PAIR_FEATURES])
     scored = C.score(model, requests, PAIR_FEATURES, ["Id", complete.alias("_complete")])
     out = scored.select("Id", F.when(F.col("_complete"), F.col("p")).alias("Pred"))
-    if out_dir is not None:
-        held = C.score(model, flagged.where("is_test"), PAIR_FEATURES, [F.col("target").alias("label")])
-        held.agg(*M.binary_metric_aggs()[:2]).write.mode("overwrite").parquet(
-            os.path.join(out_dir, "holdout_accuracy")
-        )
-        coefs = [(f, float(c)) for f, c in zip(PAIR_FEATURES, model.coefficients.toArray())]
-        spark.createDataFrame(coefs + [("intercept", float(model.intercept))],
-                              "feature string, coefficient double").write.mode("overwrite").parquet(
-            os.path.join(out_dir, "coefficients"))
-        write_headed_csv(out, os.path.join(out_dir, "submission"), single_file=True)
+    held = C.score(model, flagged.where("is_test"), PAIR_FEATURES, [F.col("target").alias("label")])
+    held.agg(*M.binary_metric_aggs()[:2]).write.mode("overwrite").parquet(
+        os.path.join(out_dir, "holdout_accuracy")
+    )
+    coefs = [(f, float(c)) for f, c in zip(PAIR_FEATURES, model.coefficients.toArray())]
+    spark.createDataFrame(coefs + [("intercept", float(model.intercept))],
+                          "feature string, coefficient double").write.mode("overwrite").parquet(
+        os.path.join(out_dir, "coefficients"))
+    write_headed_csv(out, os.path.join(out_dir, "submission"))
     return out

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.random import uniform_hash_sql
 from foldwise.operators import games as G
+from foldwise.session import scratch_path
 from foldwise.sources.tables import read_table
 from foldwise.sources.writers import checked_write, overwrite_roundtrip
 
@@ -131,10 +132,10 @@ def coverage_report(valid: DataFrame, panel: DataFrame) -> DataFrame:
 
 
 def require_complete(report: DataFrame) -> None:
-    """Raise naming the seasons whose filled panel is incomplete."""
-    bad = report.where(~F.col("complete")).select("season").limit(100).collect()
-    if bad:
-        raise RuntimeError(f"ratio panel incomplete for seasons {[r.season for r in bad]}")
+    """Raise if the filled panel of any season is incomplete, saying how many and which come first and last."""
+    bad = report.where(~F.col("complete")).agg(F.count("*").alias("n"), F.min("season").alias("a"), F.max("season").alias("b")).first()
+    if bad.n:
+        raise RuntimeError(f"ratio panel incomplete for {bad.n} seasons between {bad.a} and {bad.b}")
 
 
 def check_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,10 +378,10 @@ def pair_training_set(
     panel covers every known team in every season, and, when ``out_path`` is
     given, refuses to write a null feature before writing the table.
     """
+    out_path = out_path or scratch_path(spark, "pair_training_set")
     out, report = build_pair_training_set(read_table(spark, data_dir, "season_games"))
     require_complete(report)
-    if out_path is not None:
-        checked_write(out, out_path)
+    checked_write(out, out_path)
     return out
 
 
@@ -413,13 +414,13 @@ def pair_scoring_set(
     quarantine_path: str | None = None,
 ) -> DataFrame:
     """Lagged win-ratio differences for each requested pair that parses."""
+    out_path = out_path or scratch_path(spark, "pair_scoring_set")
+    quarantine_path = quarantine_path or scratch_path(spark, "pair_scoring_set")
     out, bad = build_pair_scoring_set(
         read_table(spark, data_dir, "season_games"), read_table(spark, data_dir, "pair_requests")
     )
-    if quarantine_path is not None:
-        bad.write.mode("overwrite").parquet(quarantine_path)
-    if out_path is not None:
-        out.write.mode("overwrite").parquet(out_path)
+    bad.write.mode("overwrite").parquet(quarantine_path)
+    out.write.mode("overwrite").parquet(out_path)
     return out
 
 

@@ -63,6 +63,18 @@ def checked_write(
     return report
 
 
+def append_new(df: DataFrame, path: str, key: str) -> None:
+    """Append the rows of ``df`` whose ``key`` the Parquet table at ``path`` doesn't hold.
+
+    A write is committed as a whole, so repeating it after a failure adds nothing twice.
+    """
+    spark = df.sparkSession
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where):
+        df = df.join(spark.read.schema(df.schema).parquet(path).select(key), key, "left_anti").select(df.columns)
+    df.write.mode("append").parquet(path)
+
+
 def resolve_path(df: DataFrame, path: str) -> str:
     """Absolute paths are used as given; bare names go under the checkpoint folder."""
     if os.path.isabs(path) or "://" in path:
@@ -77,12 +89,7 @@ def overwrite_roundtrip(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
-def write_headed_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write a headed CSV folder with overwrite; doubles keep full round-trip precision.
-
-    ``single_file`` gathers the output into one part file, for small exports
-    such as prediction files that a downstream tool reads as one CSV.
-    """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+def write_headed_csv(df: DataFrame, path: str) -> str:
+    """Write a folder of headed CSV parts with overwrite; doubles keep full round-trip precision."""
+    df.write.mode("overwrite").option("header", True).csv(path)
     return path

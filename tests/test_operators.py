@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from foldwise.models import boosting as B
@@ -12,7 +13,7 @@ from foldwise.operators import images as I
 from foldwise.operators import metrics as M
 from foldwise.operators import profile as PR
 from foldwise.operators import splits as S
-from foldwise.operators.rank import global_position
+from foldwise.operators.rank import global_position, hash_rank_within
 from foldwise.plans import tuning as TU
 
 
@@ -175,3 +176,37 @@ def test_linear_groups_min_norm(spark):
     fitted = LG.fit_groups(df, [["a", "b"]], "y")
     name, members, coef = fitted[0]
     assert name == "a_b" and coef == pytest.approx([1.0, 0.0], abs=1e-9)
+
+
+def test_global_position_on_many_partitions(spark):
+    """A payload column keeps Spark from reusing one exchange for totals and rows."""
+    n = 300_000
+    df = spark.range(n).select(F.xxhash64("id").alias("k"), F.sha1(F.col("id").cast("string")).alias("payload")).repartition(15)
+    got = global_position(df, ["k"])
+    w = Window.orderBy("k")
+    steps = got.select("i", "k", F.lag("k").over(Window.orderBy("i")).alias("before"))
+    assert got.select("i").distinct().count() == n
+    assert got.agg(F.min("i"), F.max("i")).first() == (0, n - 1)
+    assert steps.where("before >= k").count() == 0
+
+
+def test_ranks_and_auc_over_many_buckets(spark):
+    rows = [(i, None if i % 5 == 0 else i % 3, (i * 7919 % 1000) / 1000) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, label int, u double")
+    got = hash_rank_within(df, ["label"], "u", "id").collect()
+    by_label = {}
+    for i, label, u in sorted(rows, key=lambda r: (r[2], r[0])):
+        by_label.setdefault(label, []).append(i)
+    assert {r.id: (r["rank"], r._group_n) for r in got} == {
+        i: (k + 1, len(ids)) for ids in by_label.values() for k, i in enumerate(ids)
+    }
+
+    scores = [(i % 2, int(i * i % 7 > 2), (i * 31 % 997) * 1e-9 if i % 4 else 0.0) for i in range(4000)]
+    df = spark.createDataFrame(scores, "model int, label int, p double")
+    exact = {r.model: r.roc_auc for r in M.exact_auc(df, ["model"]).collect()}
+    for model, auc in exact.items():
+        own = [(p, y) for m, y, p in scores if m == model]
+        good, bad = ([p for p, y in own if y == k] for k in (1, 0))
+        assert auc == pytest.approx(sum((g > b) + (g == b) / 2 for g in good for b in bad) / len(good) / len(bad))
+    for r in M.approx_auc(df, ["model"]).collect():
+        assert r.approx_auc == pytest.approx(exact[r.model], abs=0.005)
