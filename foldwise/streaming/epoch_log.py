@@ -46,20 +46,26 @@ def clean_epoch_stream(stream: DataFrame) -> DataFrame:
     )
 
 
+def folder_stream(spark: SparkSession, source_path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files in a folder, or of a single file."""
+    reader = spark.readStream.schema(EPOCH_LOG_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    where = spark._jvm.org.apache.hadoop.fs.Path(source_path)
+    if where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isFile():
+        # A file source watches a folder; a single file is picked by name.
+        reader = reader.option("pathGlobFilter", where.getName())
+        source_path = where.getParent().toString()
+    return reader.parquet(source_path)
+
+
 def ingest_epoch_log(
     spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
     files_per_trigger: int | None = None,
 ) -> None:
     """Run the ingest stream over everything available now, then stop; restartable."""
-    reader = spark.readStream.schema(EPOCH_LOG_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isfile(source_path):
-        # A file source watches a folder; a single file is picked by name.
-        reader = reader.option("pathGlobFilter", os.path.basename(source_path))
-        source_path = os.path.dirname(source_path)
     query = (
-        clean_epoch_stream(reader.parquet(source_path))
+        clean_epoch_stream(folder_stream(spark, source_path, files_per_trigger))
         .writeStream.format("parquet")
         .option("path", table_path)
         .option("checkpointLocation", checkpoint_path)
