@@ -9,7 +9,6 @@ Only one number per partition leaves its task.
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Iterator
 
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 from foldwise.session import Scratch
 
 WORDS_KEPT = 1_500_000
-_CLOSED_WORD = re.compile(rb"(?<=[a-z0-9])([.,])(?=[\x20\x09-\x0D]|$)")
 
 
 class WordIds:
@@ -42,18 +40,24 @@ class WordIds:
 
     def encode(self, text: str) -> bytes:
         data = text.encode()
-        if b"<|" not in data:  # else it may hold special tokens, which need their case
-            data = _CLOSED_WORD.sub(rb" \1", data.lower())
-        words = data.split()
-        new = list(set(words).difference(self.ids))
+        # A text that may hold special tokens needs its case.
+        words = (data if b"<|" in data else data.lower()).split()
+        new = set(words).difference(self.ids)
         if new:
             if len(self.ids) > WORDS_KEPT:
                 self.ids.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                self.ids[word] = array("I", found.ids).tobytes()
+                new = set(words)
+            self._learn(new)
         return b"".join(map(self.ids.__getitem__, words))
 
+    def _learn(self, words: set[bytes]) -> None:
+        closed = {w for w in words if w[-1:] in (b",", b".") and w[-2:-1].isalnum()}
+        alone = list((words - closed | {part for w in closed for part in (w[:-1], w[-1:])}).difference(self.ids))
+        for word, found in zip(alone, self.tokenizer.encode_batch_fast([w.decode() for w in alone], add_special_tokens=False)):
+            self.ids[word] = array("I", found.ids).tobytes()
+        for word in closed:
+            self.ids[word] = self.ids[word[:-1]] + self.ids[word[-1:]]
+
 
 _KNOWN: dict[str, WordIds] = {}
 
