@@ -24,10 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.components import connected_components
-from foldwise.llm.words import shingle_sets
+from foldwise.llm.words import bucket, shingle_sets, weighted_shingles
+from foldwise.llm.words import words as split_words
 from foldwise.session import Scratch
 
-SKETCH_BITS = 18
+NGRAM_BUCKETS = 1 << 18
+WORD_BUCKETS = 1 << 16
 SIEVE_BITS = 22
 MAX_MATCHES = 8
 CHANCE_HOLDERS = 0.2
@@ -41,46 +43,46 @@ def _need(n: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * n // 100)
 
 
-def _bucket(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
-
-
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     """An Arrow list column of 64-bit integers."""
     ends = np.cumsum([0, *map(len, arrays)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *arrays]).view(np.int64)))
 
 
-def ngram_frequencies(docs: DataFrame, words: int) -> np.ndarray:
-    """How many documents hold an n-gram of each hash bucket, over all documents.
+def frequencies(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often n-grams and single words of each hash bucket occur, over all documents.
 
-    The table has ``2 ** SKETCH_BITS`` entries at every input size.
+    The tables have ``NGRAM_BUCKETS`` and ``WORD_BUCKETS`` entries at every input size.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << SKETCH_BITS, np.int64)
+        seen = np.zeros(NGRAM_BUCKETS + WORD_BUCKETS, np.int64)
         for batch in batches:
             grams = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0), words)])
-            seen += np.bincount(_bucket(grams), minlength=len(seen))
+            single = np.concatenate([np.zeros(0, np.uint64), *(part.hashes for part in split_words(batch.column(0)))])
+            seen[:NGRAM_BUCKETS] += np.bincount(bucket(grams, NGRAM_BUCKETS), minlength=NGRAM_BUCKETS)
+            seen[NGRAM_BUCKETS:] += np.bincount(bucket(single, WORD_BUCKETS), minlength=WORD_BUCKETS)
         full = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), pa.array(seen[full])], ["bucket", "n"])
 
     counts = docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(1 << SKETCH_BITS, np.int64)
+    total = np.zeros(NGRAM_BUCKETS + WORD_BUCKETS, np.int64)
     total[counts["bucket"]] = counts["n"]
-    return total
+    return total[:NGRAM_BUCKETS], total[NGRAM_BUCKETS:]
 
 
-def prefix(grams: np.ndarray, excess: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """The prefix of a set of n-grams, and how many matches it asks for.
+def prefix(grams: np.ndarray, common: np.ndarray, excess: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The prefix of a set of n-grams in the global order, and how many matches it asks for.
 
-    ``excess`` is how many other documents seem to hold an n-gram of its bucket;
-    even a rare one has ``CHANCE_HOLDERS``.  With L matches the prefix meets
-    ``sum(excess)`` postings, and at most a ``1 / L`` share of them become pairs,
-    each of which costs a look at whole sets.  The L with the least cost wins.
+    ``excess`` is how many other documents seem to hold an n-gram of its bucket,
+    and ``common`` how common its words are: of n-grams without an excess, those
+    of rare words come first, as few documents share them by chance.  Even they
+    have ``CHANCE_HOLDERS``.  With L matches the prefix meets ``sum(excess)``
+    postings, and at most a ``1 / L`` share of them become pairs, each of which
+    costs a look at whole sets.  The L with the least cost wins.
     """
-    seen = excess[_bucket(grams)]
-    order = np.lexsort((grams, seen))
+    seen = excess[bucket(grams, len(excess))]
+    order = np.lexsort((grams, common, seen))
     need = int(_need(len(grams), percent))
     shortest = len(grams) - need + 1
     met = np.cumsum(seen[order] + CHANCE_HOLDERS)[shortest - 1 : shortest - 1 + min(MAX_MATCHES, need)]
@@ -89,15 +91,17 @@ def prefix(grams: np.ndarray, excess: np.ndarray, percent: int) -> tuple[np.ndar
     return grams[order[: shortest + best]], best + 1
 
 
-def _signatures(docs: DataFrame, words: int, percent: int, frequencies: np.ndarray) -> DataFrame:
-    excess = np.maximum(frequencies - int(np.median(frequencies) + 4 * np.sqrt(np.median(frequencies))), 0)
-    shared = docs.sparkSession.sparkContext.broadcast(excess.astype(np.float32))
+def _signatures(docs: DataFrame, words: int, percent: int, ngrams: np.ndarray, single: np.ndarray) -> DataFrame:
+    usual = np.median(ngrams)
+    excess = np.maximum(ngrams - int(usual + 4 * np.sqrt(usual)), 0).astype(np.float32)
+    common = np.round(8 * np.log2(single + 1)).astype(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast((excess, common))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, sets, matches, prefixes = [], [], [], []
-            for grams in shingle_sets(batch.column(1), words):
-                start, level = prefix(grams, shared.value, percent) if len(grams) else (grams, 0)
+            for grams, common in weighted_shingles(batch.column(1), words, shared.value[1]):
+                start, level = prefix(grams, common, shared.value[0], percent) if len(grams) else (grams, 0)
                 sizes.append(len(grams))
                 sets.append(set_id(grams))
                 matches.append(level)
@@ -163,10 +167,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     with Scratch(spark, "near-duplicates") as tables:
-        signatures = tables.table(_signatures(docs, words, percent, ngram_frequencies(docs, words)))
+        signatures = tables.table(_signatures(docs, words, percent, *frequencies(docs, words)))
         same = F.first(F.struct(F.col("n_shingles").alias("size"), "matches", "prefix")).alias("same")
         texts = tables.table(signatures.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), same).select("node", "doc_id", "same.*"))
-        postings = texts.select("node", "size", "matches", F.explode("prefix").alias("gram"))
+        postings = texts.select("node", "size", "matches", F.posexplode("prefix").alias("place", "gram"))
         held = postings.groupBy("gram").agg(F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most"))
         shared = held.filter((F.col("n") > 2) | ((F.col("n") == 2) & (100 * F.col("least") >= percent * F.col("most")))).select("gram")
         postings = tables.table(postings.join(shared, "gram"))
@@ -195,7 +199,7 @@ def _components(tables: Scratch, postings: DataFrame, similar: Callable[[DataFra
             return groups
         last = turn == PIVOT_ROUNDS or met <= PAIRS_PER_POSTING * all_postings
         if last:
-            found = _remaining_pairs(placed.join(main.select("gram", "main"), "gram"), alike)
+            found = _remaining_pairs(placed.join(main.select("gram", "main"), "gram"), alike, percent)
         else:
             found = _pivot_pairs(placed.join(main.filter(F.col("n") >= LARGE_GROUP).select("gram"), "gram"), turn, alike)
         known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
@@ -214,24 +218,32 @@ def _pivot_pairs(placed: DataFrame, turn: int, alike: F.Column) -> DataFrame:
     return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
-def _remaining_pairs(placed: DataFrame, alike: F.Column) -> DataFrame:
+def _remaining_pairs(placed: DataFrame, alike: F.Column, percent: int) -> DataFrame:
     """All pairs between different components that share enough prefix n-grams.
 
     Of two texts in different components at most one is in the n-gram's main
-    component, so each shared n-gram is met once from a text outside of it.
+    component, so each shared n-gram is met once from a text outside of it.  The
+    places of the shared n-grams bound how many more can follow.
     """
     outside = placed.filter("component != main")
-    others = placed.select(
-        "gram", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("matches").alias("other_matches"), F.col("component").alias("other_component"), (F.col("component") == F.col("main")).alias("in_main")
-    )
+    in_main = F.col("component") == F.col("main")
+    other = {name: F.col(name).alias(f"other_{name}") for name in ("size", "matches", "component", "place")}
+    others = placed.select("gram", F.col("node").alias("other"), *other.values(), in_main.alias("in_main"))
     once = F.col("in_main") | (F.col("node") < F.col("other"))
-    pairs = outside.join(others, "gram").filter((F.col("component") != F.col("other_component")) & once & alike)
-    return (
-        pairs.groupBy(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-        .agg(F.count("*").alias("n"), F.min(F.least("matches", "other_matches")).alias("asked"))
-        .filter("n >= asked")
-        .select("a", "b")
+    # Similar sets of sizes x and y share at least percent * (x + y) / (100 + percent) n-grams.
+    shared = percent * (F.col("size") + F.col("other_size")) / (100 + percent)
+    here = F.least("place", "other_place") + F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    pairs = outside.join(others, "gram").filter((F.col("component") != F.col("other_component")) & once & alike & (here >= shared - 0.01))
+    ends = [F.struct(F.col(f"{end}").alias("node"), (F.col(size) - F.col(place) - 1).alias("after")) for end, size, place in (("node", "size", "place"), ("other", "other_size", "other_place"))]
+    pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), F.least("matches", "other_matches").alias("asked"), shared.alias("shared"))
+    found = pairs.groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b")).agg(
+        F.count("*").alias("n"),
+        F.min("asked").alias("asked"),
+        F.max("shared").alias("shared"),
+        F.min(F.least("a.after", "b.after")).alias("after"),
     )
+    # Further common n-grams can only come after the last of these.
+    return found.filter((F.col("n") >= F.col("asked")) & (F.col("n") + F.col("after") >= F.col("shared") - 0.01)).select("a", "b")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

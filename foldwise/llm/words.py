@@ -127,11 +127,27 @@ def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     A text with fewer than ``n`` words has its whole sequence as the only
     shingle; a null text or one without words has none.
     """
+    return (grams for grams, _ in weighted_shingles(texts, n, np.zeros(1, np.int64)))
+
+
+def weighted_shingles(texts: pa.Array, n: int, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """As ``shingle_sets``, with each shingle's sum of word weights.
+
+    ``weights`` has a power of two of entries; the first bits of a word's hash
+    are its place there.
+    """
     for part in words(texts):
         grams = ngram_hashes(part.hashes, n)
+        total = np.concatenate([[0], np.cumsum(weights[bucket(part.hashes, len(weights))])])
         for i in range(len(part)):
             a, b = part.bounds[i], part.bounds[i + 1]
             if b - a >= n:
-                yield np.unique(grams[a : b - n + 1])
+                found, at = np.unique(grams[a : b - n + 1], return_index=True)
+                yield found, total[a + at + n] - total[a + at]
             else:
-                yield ngram_hashes(part.hashes[a:b], b - a) if b > a else grams[:0]
+                yield (ngram_hashes(part.hashes[a:b], b - a), total[[b]] - total[[a]]) if b > a else (grams[:0], total[:0])
+
+
+def bucket(hashes: np.ndarray, n: int) -> np.ndarray:
+    """A place in a table of ``n`` entries, a power of two, for each hash."""
+    return (hashes >> np.uint64(32)).astype(np.int64) >> (33 - n.bit_length())

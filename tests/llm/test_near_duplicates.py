@@ -65,10 +65,11 @@ def test_odd_tables(spark):
 
 
 def test_frequent_ngrams_lengthen_the_prefix():
-    grams = np.arange(100, dtype=np.uint64) << np.uint64(50)
+    grams, words = np.arange(100, dtype=np.uint64) << np.uint64(50), np.arange(100)[::-1]
     for common in (0, 1, 1000):
-        start, matches = prefix(grams, np.full(1 << 18, common, np.float32), 85)
+        start, matches = prefix(grams, words, np.full(1 << 18, common, np.float32), 85)
         assert len(start) == 15 + matches and (matches == 8) == (common > 0)
+        assert start.tolist() == grams[::-1][: len(start)].tolist()
 
 
 def test_whole_documents(spark, small_dir):
