@@ -5,6 +5,8 @@ the small reports around them.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -437,3 +439,42 @@ def dataset_roundtrip(
         "game_id", "season", "wteam", "lteam", "wscore", "lscore", "recorded_at"
     )
     return overwrite_roundtrip(games, path or "season_games_copy")
+
+
+def _solve_season(teams: pd.DataFrame) -> pd.DataFrame:
+    """Ratings of one season from (team, opponent, games, margin), one row per pair of teams."""
+    names = np.unique(teams["team"])
+    own, other = (np.searchsorted(names, teams[c]) for c in ("team", "opponent"))
+    met = np.zeros((len(names), len(names)))
+    np.add.at(met, (own, other), teams["games"].to_numpy())
+    margin = np.bincount(own, teams["margin"], len(names))
+    games = met.sum(1)
+    rating = np.linalg.solve(np.diag(games + 1) - met, margin)
+    return pd.DataFrame(
+        {
+            "season": teams["season"].iloc[0],
+            "team": names,
+            "games": games.astype(int),
+            "avg_margin": margin / games,
+            "schedule": (met @ rating / games).round(6) + 0.0,
+            "rating": rating.round(6) + 0.0,
+        }
+    )
+
+
+def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score margins per season and team, adjusted for the strength of the opponents.
+
+    Games are summed by pair of teams first, so a season's task has at most a row
+    for each pair, however many games there are.
+    """
+    valid = _valid(spark, data_dir)
+    margin = F.col("wscore") - F.col("lscore")
+    sides = F.array(
+        F.struct(F.col("wteam").alias("team"), F.col("lteam").alias("opponent"), margin.alias("margin")),
+        F.struct(F.col("lteam").alias("team"), F.col("wteam").alias("opponent"), (-margin).alias("margin")),
+    )
+    met = valid.select("season", F.explode(sides).alias("s")).groupBy("season", "s.team", "s.opponent")
+    met = met.agg(F.count("*").alias("games"), F.sum("s.margin").alias("margin"))
+    schema = "season int, team int, games long, avg_margin double, schedule double, rating double"
+    return met.groupBy("season").applyInPandas(_solve_season, schema)

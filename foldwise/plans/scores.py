@@ -5,9 +5,13 @@ ensembles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions.columns import clip_probability
 from foldwise.operators import metrics as M
 from foldwise.sources.tables import read_table
 
@@ -189,3 +193,53 @@ def weighted_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return avg.select(
         "row_id", "label", F.when(F.col("p_avg").isNotNull(), M.predicted_class(F.col("p_avg"))).alias("vote")
     )
+
+
+def best_blend(rows: DataFrame, members: list[str], label: str = "label", tolerance: float = 5e-7, max_passes: int = 200) -> np.ndarray:
+    """Weights of ``members`` (probability columns) whose weighted mean has the lowest log loss.
+
+    Each pass sums the slope and curvature of the loss over all rows, and a small
+    problem on the driver gives the next weights.  The loss is convex: it is within
+    ``tolerance`` of the lowest once no member's slope promises more.
+    """
+    hit = [F.when(F.col(label) == 1, F.col(m)).otherwise(1 - F.col(m)).alias(f"q{i}") for i, m in enumerate(members)]
+    rows = rows.select(*hit).persist()
+    n, k = rows.count(), len(members)
+    weights = np.full(k, 1 / k)
+    for _ in range(max_passes if n else 0):
+        blend = reduce(Column.__add__, [F.lit(float(w)) * F.col(f"q{i}") for i, w in enumerate(weights)])
+        share = [F.when(blend > 0, F.col(f"q{i}") / blend).otherwise(0.0) for i in range(k)]
+        pairs = [(i, j) for i in range(k) for j in range(i, k)]
+        sums = np.array(rows.agg(*map(F.sum, share), *[F.sum(share[i] * share[j]) for i, j in pairs]).first(), float) / n
+        slope, curve = sums[:k], np.zeros((k, k))
+        for (i, j), value in zip(pairs, sums[k:]):
+            curve[i, j] = curve[j, i] = value
+        if slope.max() - slope @ weights <= tolerance:
+            break
+        # The quadratic model of the loss on the simplex, by multiplicative steps.
+        step = weights.copy()
+        for _ in range(5000):
+            gain = 2 * slope - curve @ step
+            step = step * np.exp(0.5 * (gain - gain.max()) / max(1.0, np.abs(curve).max()))
+            step = np.maximum(step / step.sum(), 1e-12)
+        weights = (weights + 3 * step) / 4
+    rows.unpersist()
+    return weights / weights.sum()
+
+
+def blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The member weights with the lowest log loss of the blend, beside each member's own loss."""
+    scores = _scores(spark, data_dir).where(F.col("p").isNotNull() & ~F.isnan("p"))
+    members = sorted(r.model for r in scores.select("model").distinct().collect())
+    wide = scores.groupBy("row_id").pivot("model", members).agg(F.first("p"))
+    wide = wide.join(scores.groupBy("row_id").agg(F.first("label").alias("label")), "row_id").dropna()
+    weights = best_blend(wide, members)
+    blend = reduce(Column.__add__, [F.lit(float(w)) * F.col(m) for w, m in zip(weights, members)])
+    named = F.array(*[F.struct(F.lit(m).alias("model"), F.lit(float(w)).alias("weight"), F.col(m).alias("p")) for w, m in zip(weights, members)])
+    long = wide.select("label", blend.alias("blend"), F.explode(named).alias("m"))
+
+    def loss(p: Column) -> Column:
+        clipped = clip_probability(p)
+        return F.avg(F.when(F.col("label") == 1, -F.log(clipped)).otherwise(-F.log(1 - clipped)))
+
+    return long.groupBy(F.col("m.model").alias("model"), F.col("m.weight").alias("weight")).agg(loss(F.col("m.p")).alias("ll"), loss(F.col("blend")).alias("blend_ll"))
