@@ -2,6 +2,10 @@
 
 Each stage takes what the one before kept.  ``run`` writes every stage's result to the
 session's shared checkpoint folder, so a lost executor never costs more than one stage.
+
+Documents are known by their doc_id: rows without one go in the first stage, and rows
+that share one stay or go together.  Null and blank texts go there too.  Further columns
+pass through all stages but the last, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -27,9 +31,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one copy of each line that 10 documents share; documents left without text go."""
-    cleaned = drop_shared_lines(docs, min_docs=10, keep_first=True)
+    # The row travels as one column, so that its names can't clash with those of the counts.
+    cleaned = drop_shared_lines(docs.select("doc_id", "text", F.struct("*").alias("row")), min_docs=10, keep_first=True)
     emptied = (F.col("n_dropped") > 0) & (F.trim("text", F.lit(" \t\n\x0b\x0c\r")) == "")
-    return cleaned.filter(~emptied).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cleaned.filter(~emptied).select(*[new.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
