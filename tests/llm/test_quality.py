@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -42,3 +43,19 @@ def test_whole_documents(spark, data_dir):
     good = spark.read.parquet(f"{data_dir}/labels.parquet").join(result.filter("not base_failed"), "doc_id")
     shares = {r.quality: r.share for r in good.selectExpr("quality", "int(kept) as k").groupBy("quality").avg("k").withColumnRenamed("avg(k)", "share").collect()}
     assert shares[1] > 0.98 and shares[0] < 0.5
+
+
+def test_a_third_of_junk_does_not_shift_the_references(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id", "left")
+    rows = [(r.doc_id, r.lang, r.text, r.quality) for r in docs.collect()]
+    passed = {r.doc_id for r in judge(docs).filter("not base_failed").collect()}
+    good = {doc for doc, _, _, quality in rows if quality == 1 and doc in passed}
+    junk = sorted((r for r in rows if r[3] == 0 and r[0] in passed), key=lambda r: r[0])
+    draw = random.Random(5)
+    # Made up for the test: copies of one junk text, and junk texts with their words in new orders.
+    copies = [(-1 - i, *junk[0][1:]) for i in range(len(rows) // 2)]
+    varied = [(-1 - i, lang, " ".join(draw.sample(text.split(), len(text.split()))), 0) for i in range(len(rows) // 2) for _, lang, text, _ in [junk[i % len(junk)]]]
+    for added in (copies, varied):
+        kept = {r.doc_id for r in judge(spark.createDataFrame(rows + added, "doc_id long, lang string, text string, quality int")).filter("kept").collect()}
+        assert len(good & kept) > 0.98 * len(good)
+        assert sum(doc in kept for doc, *_ in added) < 0.2 * len(added)
