@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.words import ngram_hashes, words
+from foldwise.llm.words import mix, ngram_hashes, words
 
 WINDOW = 8
 LEAST_LITERALS = 4
 SIEVE_BITS = 24
+MOST_DRIFT = 4
 UNITS = "mm cm m km in ft yd mi mile miles metre metres meter meters inch inches foot feet g kg lb lbs oz gram grams pound pounds ton tons l ml litre litres liter liters s sec ms min h hr second seconds minute minutes hour hours day days week weeks month months year years usd eur dollar dollars euro euros cent cents percent"
 
 _DIGIT = np.zeros(256, bool)
@@ -28,6 +29,8 @@ _SOLID = _DIGIT.copy()
 _SOLID[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _ENDS_SENTENCE = np.zeros(256, bool)
 _ENDS_SENTENCE[list(b".!?:\n")] = True
+_SPLITS_NAMES = np.zeros(256, bool)
+_SPLITS_NAMES[list(b",;()")] = True
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
 
 
@@ -47,10 +50,11 @@ def templates(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per text the template words and, in the same places, the words they stand for.
 
     A number has only digits.  A unit is a known word after a number.  A name is
-    a capitalised word of two letters or more inside of a sentence.
+    a run of capitalised words of two letters or more inside of a sentence; it
+    has one place, however many words it has.
     """
     for part in words(texts, _word_bytes):
-        template = part.hashes.copy()
+        template, values, bounds = part.hashes.copy(), part.hashes, part.bounds
         if len(template):
             first = part.data[part.starts]
             digits = np.concatenate([[0], np.cumsum(~_SOLID[part.data] | _DIGIT[part.data])])
@@ -64,9 +68,16 @@ def templates(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             unit[1:] &= number[:-1]
             unit[0] = False
             template[name], template[unit], template[number] = NAME, UNIT, NUMBER
+            splits = np.concatenate([[0], np.cumsum(_SPLITS_NAMES[part.data])])
+            begins = np.ones(len(template), bool)
+            begins[1:] = ~(name[1:] & name[:-1]) | (splits[part.starts[1:]] > splits[part.ends[:-1]])
+            at = np.arange(len(template))
+            in_run = at - np.maximum.accumulate(np.where(begins, at, 0))
+            values = np.add.reduceat(np.where(name, mix(values + in_run.astype(np.uint64)), values), np.flatnonzero(begins))
+            template, bounds = template[begins], np.concatenate([[0], np.cumsum(begins)])[bounds]
         for i in range(len(part)):
-            own = slice(part.bounds[i], part.bounds[i + 1])
-            yield template[own], part.hashes[own]
+            own = slice(bounds[i], bounds[i + 1])
+            yield template[own], values[own]
 
 
 def _windows(table: DataFrame, key: str, sieve: np.ndarray | None = None) -> DataFrame:
@@ -102,7 +113,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     item's windows) and n_changed (placeholders with another value than in the
     item), once per pair with its best match.  Null and empty texts match nothing,
     and neither do items of fewer than ``WINDOW`` words, which chance could
-    repeat.  Rows without an id are left out; repeated rows count once.
+    repeat.  Rows without an id are left out; repeated rows count once.  Words
+    may be added or left out between windows, up to ``MOST_DRIFT`` in all.
     """
     items = _windows(benchmark.dropna(subset=["item_id"]).dropDuplicates(["item_id", "text"]), "item_id")
     places = items.select(F.shiftrightunsigned("hash", 64 - SIEVE_BITS).alias("place")).distinct().toPandas()["place"]
@@ -114,11 +126,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     met = _windows(docs.dropna(subset=["doc_id"]), "doc_id", sieve).join(items, "hash")
     values = F.arrays_zip("item_slots", "slots")
     lined_up = met.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.count_distinct("item_at").alias("n"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values")
+        F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values")
     )
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["item_slots"])))
     changed = F.size(F.filter("values", lambda v: v["item_slots"] != v["slots"]))
-    best = lined_up.filter(consistent).groupBy("doc_id", "item_id").agg(F.max(F.struct("n", (-changed).alias("same"))).alias("best"))
+    # Every run of up to MOST_DRIFT + 1 neighbouring shifts is tried, so a chance match beside the right one does no harm.
+    runs = [F.struct((F.col("shift") - k).alias("first"), F.lit(width).alias("width")) for width in range(MOST_DRIFT + 1) for k in range(width + 1)]
+    joined = lined_up.filter(consistent).withColumn("run", F.explode(F.array(*runs))).groupBy("doc_id", "item_id", "run").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"), F.array_distinct(F.flatten(F.collect_list("values"))).alias("values")
+    )
+    best = joined.filter(consistent).groupBy("doc_id", "item_id").agg(F.max(F.struct("n", (-changed).alias("same"))).alias("best"))
     share = F.col("best.n") / F.col("n_windows")
     return best.join(sizes, "item_id").filter(share >= least_share).select("doc_id", "item_id", share.alias("share"), (-F.col("best.same")).alias("n_changed"))
 

@@ -27,6 +27,14 @@ def test_new_numbers_and_names_are_seen_through(spark):
     assert (2, 7) not in {x[:2] for x in leaks(spark, texts)} and not {3, 4, 5, 6} & {x[0] for x in leaks(spark, texts)}
 
 
+def test_names_of_other_lengths_and_added_words_are_seen_through(spark):
+    item = "On Monday the baker Weber sold 40 loaves of bread to a school and then Weber gave 12 more to the old people who live near by"
+    longer = item.replace("Weber", "Anna Maria Weber").replace("40", "35")
+    added = item.replace("a school", "a small school")  # 6 windows before it and 7 after it remain of 20
+    two_bakers = longer.replace("Anna Maria Weber", "Karl Otto", 1)
+    assert leaks(spark, [longer, added, two_bakers], item) == [(0, 7, 2), (1, 7, 0)]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, item_id long, text string")
     full = spark.createDataFrame([(1, 1, ITEM)], "doc_id long, item_id long, text string")
