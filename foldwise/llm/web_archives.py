@@ -188,7 +188,8 @@ def read_packages(spark: SparkSession, path: str) -> DataFrame:
 
     Returns page_id, url, payload (null for revisits), payload_bytes,
     payload_digest, record_type and refers_to.  A payload that doesn't have its
-    digest is an error.  An empty folder gives no rows.
+    digest is an error.  An empty folder gives no rows.  A package may hold several
+    archives and indexes; each record is read from the archive that its entry names.
     """
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,9 +198,16 @@ def read_packages(spark: SparkSession, path: str) -> DataFrame:
                 file, size = open_file(name)
                 with file:
                     members = directory(file, size)
-                    file.seek(members[INDEX][0])
-                    entries = [json.loads(line.split(b" ", 2)[2]) for line in file.read(members[INDEX][1]).splitlines()]
-                starts = [members[DATA][0] + int(entry["offset"]) for entry in entries]
+                    indexes = [member for member in members if re.fullmatch(r"indexes/.*\.cdxj?(\.gz)?", member)]
+                    if not indexes:
+                        raise ValueError(f"no stored index in {name}")
+                    entries = []
+                    for member in indexes:
+                        file.seek(members[member][0])
+                        lines = file.read(members[member][1])
+                        lines = gzip.decompress(lines) if member.endswith(".gz") else lines
+                        entries += [json.loads(line.split(b" ", 2)[2]) for line in lines.splitlines() if not line.startswith(b"!")]
+                starts = [members["archive/" + entry["filename"].removeprefix("archive/")][0] + int(entry["offset"]) for entry in entries]
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(starts)), pa.array(starts, pa.int64()), pa.array([int(entry["length"]) for entry in entries], pa.int64())], ["path", "start", "length"])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +227,7 @@ def read_packages(spark: SparkSession, path: str) -> DataFrame:
             file.close()
 
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path")
+    files = spark.read.format("binaryFile").load(path).select("path")
     places = files.mapInArrow(locate, "path string, start long, length long")
     parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     places = places.repartitionByRange(parts, "path", "start").sortWithinPartitions("path", "start")

@@ -1,9 +1,11 @@
+import gzip
 import io
+import json
 import zipfile
 
 import pytest
 
-from foldwise.llm.web_archives import DATA, archived_pages, digest, directory, page_of, read_packages, record_id, write_packages
+from foldwise.llm.web_archives import DATA, archived_pages, digest, directory, page_of, read_packages, record_id, warc_record, write_packages
 
 SCHEMA = "page_id long, url string, html string"
 
@@ -39,6 +41,17 @@ def test_packages_are_zip_files(spark, tmp_path):
         assert package.testzip() is None and DATA in package.namelist()
 
 
+def test_several_archives_in_a_package(spark, tmp_path):
+    with zipfile.ZipFile(tmp_path / "other.wacz", "w") as package:
+        for name, pages, pack in (("a.warc.gz", (1, 2), bytes), ("b.warc.gz", (3, 4), gzip.compress)):
+            records = [warc_record(page, "u", b"text" * page, None) for page in pages]
+            places = zip((0, len(records[0])), map(len, records))
+            lines = [f"u 20000101000000 {json.dumps({'filename': name, 'offset': at, 'length': n})}\n" for at, n in places]
+            package.writestr(f"archive/{name}", b"".join(records))
+            package.writestr(f"indexes/{name}.cdx{'.gz' if pack is gzip.compress else 'j'}", pack("".join(lines).encode()))
+    assert sorted((r.page_id, r.payload) for r in read_packages(spark, str(tmp_path)).collect()) == [(page, b"text" * page) for page in (1, 2, 3, 4)]
+
+
 def test_empty_table(spark, tmp_path):
     write_packages(spark.createDataFrame([], SCHEMA), str(tmp_path / "out"))
     assert read_packages(spark, str(tmp_path / "out")).collect() == []
