@@ -61,13 +61,22 @@ def presence(texts: pa.Array) -> Iterator[np.ndarray]:
         yield held / np.sqrt(np.maximum(held.sum(axis=1, keepdims=True), 1))
 
 
+def _scaled(packed: np.ndarray) -> np.ndarray:
+    """Rows of ``presence`` from their bits."""
+    held = np.unpackbits(packed, axis=1).astype(np.float32)
+    held /= np.sqrt(held.sum(axis=1, keepdims=True))
+    return held
+
+
 def fit(names: list[str], known: np.ndarray, languages: np.ndarray) -> Model:
-    """Ridge regression from ``known`` (a row of n-grams per text) to the number of its language."""
+    """Ridge regression from ``known`` (the bits of a text's n-grams per row) to the number of its language."""
     place = np.zeros(len(known), int)
     for k in range(len(names)):
         place[languages == k] = np.arange(np.sum(languages == k))
-    landmarks = known[np.argsort(place, kind="stable")[:LANDMARKS]]
-    between, to_all = (landmarks @ landmarks.T).astype(float), (known @ landmarks.T).astype(float)
+    landmarks = _scaled(known[np.argsort(place, kind="stable")[:LANDMARKS]])
+    between = (landmarks @ landmarks.T).astype(float)
+    # Only a few texts at a time are spread out from their bits.
+    to_all = np.concatenate([_scaled(known[k : k + TEXTS_AT_ONCE]) @ landmarks.T for k in range(0, len(known), TEXTS_AT_ONCE)]).astype(float)
     # Each language counts the same, however many texts it has.
     weight = (1 / np.maximum(np.bincount(languages, minlength=len(names)), 1))[languages][:, None]
     target = (languages[:, None] == np.arange(len(names))).astype(float)
@@ -104,8 +113,7 @@ def train(docs: DataFrame) -> Model:
     order = Window.partitionBy("number").orderBy("draw")
     texts = drawn.select("number", "draw", _folded(F.col("text"))).mapInArrow(read, "number int, draw long, grams binary").dropDuplicates(["number", "draw"])
     texts = texts.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= each).orderBy("number", "place").toPandas()
-    known = np.unpackbits(np.frombuffer(b"".join(texts["grams"]), np.uint8).reshape(len(texts), -1), axis=1).astype(np.float32)
-    return fit(names, known / np.sqrt(known.sum(axis=1, keepdims=True)), texts["number"].to_numpy())
+    return fit(names, np.frombuffer(b"".join(texts["grams"]), np.uint8).reshape(len(texts), -1), texts["number"].to_numpy())
 
 
 def predict(docs: DataFrame, model: Model) -> DataFrame:
