@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.line_runs import lower_ascii
+from foldwise.session import Scratch
 
 #: Path rules: hosts with their subdomains, and how a path begins.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -63,7 +64,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     count; no outcomes give no hosts.
     """
     counts = outcomes.dropna(subset=["host", "bad"]).groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("int")).alias("n_bad"))
-    counts = with_levels(counts)
+    # Written once, as every level reads the counts again.
+    counts = Scratch(outcomes.sparkSession, "host-reputation").table(with_levels(counts), keep=True)
     total = counts.agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad")).first()
     counts = counts.withColumn("expected", F.lit((total.n_bad + 1) / (total.n + 2) if total.n else 0.5))
     for k in reversed(range(len(LEVELS))):
