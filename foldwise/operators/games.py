@@ -22,13 +22,12 @@ from foldwise.functions import parse_int_strict, split_nonempty, uniform_hash
 GAME_COLUMNS = ["game_id", "season", "wteam", "lteam", "wscore", "lscore"]
 # Filled ratio for a known team that did not play in a season.
 MISSING_SEASON_RATIO = 0.5
-# Upper bound on distinct seasons collected to the driver as pivot/explode values.
 
 
-def valid_games(games: DataFrame) -> DataFrame:
-    """One row per valid game_id, with the game columns only."""
+def valid_games(games: DataFrame, *more: str) -> DataFrame:
+    """One row per valid game_id, with the game columns and ``more`` only."""
     return (
-        games.select(*GAME_COLUMNS)
+        games.select(*GAME_COLUMNS, *more)
         .where(
             F.col("lteam").isNotNull()
             & (F.col("wteam") != F.col("lteam"))
