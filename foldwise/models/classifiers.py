@@ -2,7 +2,7 @@
 
 The presets carry the contest settings, re-expressed for MLlib:
 
-* logistic: C is an inverse strength on the summed loss; MLlib penalises
+* logistic: C is an inverse strength on the summed loss; the fit penalises
   the mean loss, so ``regParam = 1 / (C n)``.  No feature standardization.
 * elastic net: log loss plus ``alpha`` (L1 share ``l1_ratio``) on the mean loss.
 * SVM: an RBF kernel approximated by random Fourier features (Rahimi and
@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldwise.functions.columns import quote
+from foldwise.models.logistic import ElasticNetLogistic
 
 MAX_DEPTH = 30
 SEED = 1
@@ -58,23 +59,18 @@ class Preset:
     def estimator(self, n_rows: int, n_features: int, weight_col: str | None = None) -> Estimator:
         p = dict(self.params)
         if self.kind == "logistic":
-            lr = LogisticRegression(
+            return ElasticNetLogistic(
                 regParam=1.0 / (p.get("C", 0.1) * max(n_rows, 1)),
                 elasticNetParam=1.0 if p.get("penalty", "l2") == "l1" else 0.0,
-                standardization=False,
-                maxIter=p.get("max_iter", 30),
-                tol=p.get("tol", 1e-4),
+                weightCol=weight_col or "",
+                missingValue=p.get("missing", float("nan")),
             )
-            if weight_col:
-                lr.setWeightCol(weight_col)
-            return lr
         if self.kind == "elastic_net":
-            return LogisticRegression(
+            return ElasticNetLogistic(
                 regParam=p.get("alpha", 0.001),
                 elasticNetParam=p.get("l1_ratio", 0.1),
-                standardization=False,
-                maxIter=p.get("max_iter", 5000),
-                tol=p.get("tol", 1e-4),
+                weightCol=weight_col or "",
+                missingValue=p.get("missing", float("nan")),
             )
         if self.kind in ("random_forest", "extra_trees"):
             return RandomForestClassifier(

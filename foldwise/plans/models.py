@@ -11,12 +11,12 @@ from functools import reduce
 from itertools import product
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.models import boosting as B
 from foldwise.models import classifiers as C
+from foldwise.models.logistic import LogisticModel
 from foldwise.operators import metrics as M
 from foldwise.operators import splits as S
 from foldwise.plans import bank as BK
@@ -28,8 +28,8 @@ from foldwise.sources.writers import resolve_path, write_headed_csv
 
 # Contest presets with small tree and round counts; 30 is the deepest tree that MLlib grows.
 LOGISTIC_BALANCED = C.Preset("logistic", {"penalty": "l2", "C": 0.1})
-LOGISTIC_L1 = C.Preset("logistic", {"penalty": "l1", "C": 0.1})
-ELASTIC_NET = C.Preset("elastic_net", {"alpha": 0.001, "l1_ratio": 0.1, "max_iter": 5000})
+LOGISTIC_L1 = C.Preset("logistic", {"penalty": "l1", "C": 0.1, "missing": MX.FILL})
+ELASTIC_NET = C.Preset("elastic_net", {"alpha": 0.001, "l1_ratio": 0.1, "missing": MX.FILL})
 RANDOM_FOREST = C.Preset("random_forest", {"n_estimators": 20, "max_features": 50, "max_depth": 30})
 EXTRA_TREES = C.Preset("extra_trees", {"n_estimators": 20, "max_features": 50, "max_depth": 30})
 BOOSTED = C.Preset(
@@ -200,7 +200,7 @@ def save_run(model, preset: C.Preset, metrics: dict, path: str) -> None:
 
 
 def load_run(spark: SparkSession, path: str):
-    return LogisticRegressionModel.load(os.path.join(path, "model")), spark.read.parquet(
+    return LogisticModel.load(os.path.join(path, "model")), spark.read.parquet(
         os.path.join(path, "run")
     )
 
@@ -357,17 +357,13 @@ def member_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member fitted on all training claims rows; one probability column per member."""
     rows, feats = claims_rows(spark, data_dir)
     train = rows.where("is_train")
-    test = rows.where("NOT is_train").select("id", *feats)
-    scored = C.assemble(test, feats)
+    scored = rows.where("NOT is_train")
     for name, preset in MEMBER_PRESETS.items():
         if name == "boosted_cv":
             model, _, _ = B.fit_cv_boosting(train, feats, "target", "id", preset)
         else:
             model, _ = C.fit(preset, train, feats, "target")
-        model.setProbabilityCol(f"_prob_{name}").setRawPredictionCol(f"_raw_{name}").setPredictionCol(
-            f"_pred_{name}"
-        )
-        scored = model.transform(scored).withColumn(f"p_{name}", C.prob_one(f"_prob_{name}"))
+        scored = C.score(model, scored, feats, ["id", *feats, *[f"p_{n}" for n in MEMBER_PRESETS if f"p_{n}" in scored.columns]]).withColumnRenamed("p", f"p_{name}")
     return scored.select("id", *[f"p_{n}" for n in MEMBER_PRESETS])
 
 
