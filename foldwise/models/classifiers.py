@@ -9,7 +9,8 @@ The presets carry the contest settings, re-expressed for MLlib:
   Recht, 2007) feeding ``LinearSVC``; probabilities come from a logistic
   (Platt) calibration of the margin on the training rows.
 * random forest / extra trees: entropy forests; MLlib caps depth at 30 and
-  draws no random thresholds, so extra trees are forests without bootstrap.
+  draws no random thresholds, so extra trees are forests whose trees each see
+  another part of the rows, without repeats.
 * boosting: ``GBTClassifier`` with row and column sampling.
 """
 
@@ -37,6 +38,7 @@ from foldwise.functions.columns import quote
 from foldwise.models.logistic import ElasticNetLogistic
 
 MAX_DEPTH = 30
+EXTRA_TREES_SHARE = 0.7
 SEED = 1
 
 
@@ -80,6 +82,8 @@ class Preset:
                 minInstancesPerNode=p.get("min_samples_leaf", 2),
                 maxDepth=min(p.get("max_depth", MAX_DEPTH), MAX_DEPTH),
                 bootstrap=self.kind == "random_forest",
+                # Without random thresholds, trees that see all rows and features would be equal.
+                subsamplingRate=1.0 if self.kind == "random_forest" else EXTRA_TREES_SHARE,
                 seed=p.get("seed", SEED),
             )
         if self.kind == "boosted":

@@ -154,7 +154,7 @@ class ElasticNetLogistic(Estimator, DefaultParamsReadable, DefaultParamsWritable
 
 
 class LogisticModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """A fitted logistic model; adds ``probability``, a vector for classes 0 and 1."""
+    """A fitted logistic model; adds ``probabilityCol``, a vector for classes 0 and 1."""
 
     weights = Param(Params._dummy(), "weights", "a coefficient per feature", TypeConverters.toListFloat)
     constant = Param(Params._dummy(), "constant", "intercept", TypeConverters.toFloat)
@@ -162,10 +162,12 @@ class LogisticModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     missingValue = Param(Params._dummy(), "missingValue", "what stands for a missing feature", TypeConverters.toFloat)
 
+    probabilityCol = Param(Params._dummy(), "probabilityCol", "vector column to add", TypeConverters.toString)
+
     @keyword_only
-    def __init__(self, *, weights=(), constant=0.0, featuresCol="features", missingValue=float("nan")):
+    def __init__(self, *, weights=(), constant=0.0, featuresCol="features", missingValue=float("nan"), probabilityCol="probability"):
         super().__init__()
-        self._set(weights=list(weights), constant=constant, featuresCol=featuresCol, missingValue=missingValue)
+        self._set(weights=list(weights), constant=constant, featuresCol=featuresCol, missingValue=missingValue, probabilityCol=probabilityCol)
 
     @property
     def coefficients(self) -> DenseVector:
@@ -179,4 +181,4 @@ class LogisticModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         weights = F.array(*map(F.lit, self.getOrDefault("weights"))).cast("array<double>")
         terms = F.zip_with(_known(self.getOrDefault("featuresCol"), self.getOrDefault("missingValue")), weights, lambda x, w: x * w)
         p = 1 / (1 + F.exp(-F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)))
-        return dataset.withColumn("probability", array_to_vector(F.array(1 - p, p)))
+        return dataset.withColumn(self.getOrDefault("probabilityCol"), array_to_vector(F.array(1 - p, p)))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Sequence
 from functools import reduce
 from itertools import product
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from foldwise.models import boosting as B
 from foldwise.models import classifiers as C
+from foldwise.models.ensemble import Ensemble, fit_member, in_parallel, out_of_fold_scores
+from foldwise.models.linear_groups import LinearGroups
 from foldwise.models.logistic import LogisticModel
 from foldwise.operators import metrics as M
 from foldwise.operators import splits as S
@@ -36,11 +39,12 @@ BOOSTED = C.Preset(
     "boosted", {"rounds": 10, "rate": 0.01, "max_depth": 9, "subsample": 0.96, "colsample": 0.45}
 )
 BOOSTED_CV_CAP = C.Preset(
-    "boosted", {"rounds": 12, "rate": 0.1, "max_depth": 5, "subsample": 0.96, "colsample": 0.45}
+    "boosted", {"rounds": 12, "rate": 0.1, "max_depth": 5, "subsample": 0.96, "colsample": 0.45, "cv_stop": True}
 )
 STACK_BOOSTED = C.Preset(
-    "boosted", {"rounds": 12, "rate": 0.01, "max_depth": 9, "subsample": 0.96, "colsample": 0.45}
+    "boosted", {"rounds": 12, "rate": 0.01, "max_depth": 9, "subsample": 0.96, "colsample": 0.45, "cv_stop": True}
 )
+STACK_EXTRA_TREES = C.Preset("extra_trees", {"n_estimators": 30, "max_features": 4})
 HOLDOUT_SHARE = 0.3
 
 
@@ -191,9 +195,13 @@ def save_run(model, preset: C.Preset, metrics: dict, path: str) -> None:
     """Save a fitted model and its run record (type, parameters, metrics) under ``path``."""
     spark = SparkSession.getActiveSession()
     model.write().overwrite().save(os.path.join(path, "model"))
-    params = {k: str(v) for k, v in preset.params.items()}
+    write_record(spark, preset.kind, {k: str(v) for k, v in preset.params.items()}, metrics, path)
+
+
+def write_record(spark: SparkSession, kind: str, params: dict[str, str], metrics: dict, path: str) -> None:
+    """Write a run's model type, parameters and metrics under ``path``."""
     record = spark.createDataFrame(
-        [(preset.kind, params, {k: float(v) for k, v in metrics.items() if v is not None})],
+        [(kind, params, {k: float(v) for k, v in metrics.items() if v is not None})],
         "model_type string, params map<string,string>, metrics map<string,double>",
     )
     record.write.mode("overwrite").parquet(os.path.join(path, "run"))
@@ -356,15 +364,8 @@ MEMBER_PRESETS = {
 def member_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member fitted on all training claims rows; one probability column per member."""
     rows, feats = claims_rows(spark, data_dir)
-    train = rows.where("is_train")
-    scored = rows.where("NOT is_train")
-    for name, preset in MEMBER_PRESETS.items():
-        if name == "boosted_cv":
-            model, _, _ = B.fit_cv_boosting(train, feats, "target", "id", preset)
-        else:
-            model, _ = C.fit(preset, train, feats, "target")
-        scored = C.score(model, scored, feats, ["id", *feats, *[f"p_{n}" for n in MEMBER_PRESETS if f"p_{n}" in scored.columns]]).withColumnRenamed("p", f"p_{name}")
-    return scored.select("id", *[f"p_{n}" for n in MEMBER_PRESETS])
+    fitted = in_parallel((lambda preset=preset: fit_member(preset, rows.where("is_train"), feats, "target", "id")[0]) for preset in MEMBER_PRESETS.values())
+    return Ensemble(feats, dict(zip(MEMBER_PRESETS, fitted))).member_scores(rows.where("NOT is_train"), ["id"])
 
 
 def stacking_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,30 +380,89 @@ def stacking_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _stack(spark: SparkSession, data_dir: str, preset: C.Preset, cv: bool = False) -> DataFrame:
+def _stack(spark: SparkSession, data_dir: str, preset: C.Preset) -> DataFrame:
     rows = stacking_rows(spark, data_dir).withColumnRenamed("label", "target").cache()
     feats = [f"p_{m}" for m in MEMBER_PRESETS]
-    if cv:
-        model, _, _ = B.fit_cv_boosting(rows, feats, "target", "row_id", preset)
-    else:
-        model, _ = C.fit(preset, rows, feats, "target")
+    model, _ = fit_member(preset, rows, feats, "target", "row_id")
     out = C.score(model, rows, feats, ["row_id", F.col("target").alias("label")])
     return out.withColumnRenamed("p", "p_stack")
 
 
 def stack_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """L1 logistic top model (C 0.1) on the four members' probabilities, in-sample."""
+    """L1 logistic top model (C 0.1) on the four members' stored probabilities, in-sample.
+
+    ``fit_candidates`` makes the members' probabilities itself, out of fold.
+    """
     return _stack(spark, data_dir, LOGISTIC_L1)
 
 
 def stack_extra_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extra-trees top model on all four member probabilities per split."""
-    return _stack(spark, data_dir, C.Preset("extra_trees", {"n_estimators": 30, "max_features": 4}))
+    return _stack(spark, data_dir, STACK_EXTRA_TREES)
 
 
 def stack_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """CV-stopped boosting top model (depth 9) on the member probabilities."""
-    return _stack(spark, data_dir, STACK_BOOSTED, cv=True)
+    return _stack(spark, data_dir, STACK_BOOSTED)
+
+
+# --- the best of many candidates --------------------------------------------------------
+
+TOP_PRESETS = {"stack_logistic": LOGISTIC_L1, "stack_extra_trees": STACK_EXTRA_TREES, "stack_boosted": STACK_BOOSTED}
+
+
+def fit_candidates(rows: DataFrame, features: list[str], names: Sequence[str], presets: dict[str, C.Preset] = MEMBER_PRESETS) -> dict[str, Ensemble]:
+    """Fit the named candidates on ``rows`` (id, target, features): members, ``average`` or the stacks of ``TOP_PRESETS``.
+
+    Members are fitted once for all candidates.  Top models learn from out-of-fold
+    scores, so that no row is scored by a member that saw it.
+    """
+    stacks = [name for name in names if name in TOP_PRESETS]
+    needed = [name for name in presets if name in names or stacks or "average" in names]
+    fitted = dict(zip(needed, in_parallel((lambda name=name: fit_member(presets[name], rows, features, "target", "id")) for name in needed)))
+    members = {name: model for name, (model, _) in fitted.items()}
+    tops = {}
+    if stacks:
+        # Folds repeat the fits with the number of rounds that was found on all rows.
+        scores = materialize(out_of_fold_scores(rows, features, "target", "id", {name: preset for name, (_, preset) in fitted.items()}))
+        columns = [f"p_{name}" for name in members]
+        tops = dict(zip(stacks, in_parallel((lambda name=name: fit_member(TOP_PRESETS[name], scores, columns, "target", "id")[0]) for name in stacks)))
+    return {name: Ensemble(features, {name: members[name]} if name in presets else members, tops.get(name)) for name in names}
+
+
+def claims_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None, presets: dict[str, C.Preset] = MEMBER_PRESETS) -> DataFrame:
+    """P(target = 1) for every claims test row by the candidate that does best on held-out rows.
+
+    Candidates are the four members, their average and three stacks.  A third of the training
+    ids is held out from all fits, those of the linear groups included, until one has the
+    lowest log loss there.  It is then refitted on all training rows.  Under
+    ``out_dir``, by default a new folder of the run, are the holdout metrics of each candidate, the
+    saved model with its run record, and the headed CSV ``ID,PredictedProb``.
+    """
+    out_dir = out_dir or scratch_path(spark, "claims_predictions")
+    encoded, plain = MX.encode_mixed(read_table(spark, data_dir, "claims_train"), read_table(spark, data_dir, "claims_test"))
+    encoded = materialize(encoded)
+    labelled = materialize(S.random_holdout(encoded.where("is_train"), "id", 0.33, 1))
+    groups = MX.fit_linear_groups(labelled.where("NOT is_test"), plain)
+    features = feature_columns(plain + groups.getOrDefault("outputCols"), ())
+    flagged = materialize(groups.transform(labelled))
+    candidates = fit_candidates(flagged.where("NOT is_test"), features, [*presets, "average", *TOP_PRESETS], presets)
+    held = flagged.where("is_test")
+    scored = [model.score(held, ["id", "target"]).select(F.lit(name).alias("candidate"), F.col("target").alias("label"), "p") for name, model in candidates.items()]
+    metrics = M.binary_metrics(materialize(reduce(DataFrame.unionByName, scored)), ["candidate"])
+    metrics.write.mode("overwrite").parquet(os.path.join(out_dir, "holdout_metrics"))
+    best = spark.read.parquet(os.path.join(out_dir, "holdout_metrics")).orderBy("ll", "candidate").first()
+
+    groups = LinearGroups(groups=groups.getOrDefault("members")).fit(encoded.where("is_train"))
+    rows = materialize(groups.transform(encoded))
+    model = fit_candidates(rows.where("is_train"), features, [best.candidate], presets)[best.candidate]
+    model.save(os.path.join(out_dir, "model"))
+    groups.write().overwrite().save(os.path.join(out_dir, "groups"))
+    used = {f"{name}.{key}": str(value) for name in model.members for key, value in presets[name].params.items()}
+    write_record(spark, best.candidate, used, {name: best[name] for name in SIX}, out_dir)
+    out = materialize(Ensemble.load(os.path.join(out_dir, "model")).score(rows.where("NOT is_train"), ["id"])).select(F.col("id").alias("ID"), F.col("p").alias("PredictedProb"))
+    write_headed_csv(out, os.path.join(out_dir, "submission"))
+    return out
 
 
 # --- head-to-head pairs -----------------------------------------------------------------
