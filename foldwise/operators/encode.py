@@ -1,25 +1,23 @@
 """Feature encoders: fills, standardization, first-appearance codes, one-hot
 and dummy columns, signed dummies and character codes.
 
-Fitted encoders follow one pattern: a single aggregate pass collects bounded
-metadata (per-column statistics or level lists), then one ``select`` applies
-it to every row.  The number of Spark jobs does not grow with the number of
-columns.
+Statistics per column are bounded metadata: one aggregate pass collects them and one
+``select`` applies them.  Levels are not bounded, so they stay distributed tables
+that rows are joined with.  The number of Spark jobs does not grow with the number
+of columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import quote
 from foldwise.operators.profile import missing
-from foldwise.operators.rank import global_position
-
-# Upper bound on the levels a one-hot fit collects for one column.
-MAX_LEVELS_PER_COLUMN = 10_000
+from foldwise.operators.rank import global_position, position_within
 
 
 def to_long(
@@ -155,94 +153,50 @@ def apply_codes(
     return joined.select(*[F.coalesce(F.col(quote(c)), F.lit(na_code)).alias(c) if c in known else F.col(quote(c)) for c in df.columns])
 
 
-def fit_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Sorted distinct non-null levels per column (one aggregate; capped per column)."""
-    if not columns:
-        return {}
-    long = to_long(df.select(*columns), [], columns, "column_name", "level").where(
-        F.col("level").isNotNull()
-    )
-    per = long.groupBy("column_name").agg(
-        F.slice(F.sort_array(F.collect_set("level")), 1, MAX_LEVELS_PER_COLUMN + 1).alias("levels")
-    )
-    out = {c: [] for c in columns}
-    for r in per.collect():
-        if len(r.levels) > MAX_LEVELS_PER_COLUMN:
-            raise ValueError(
-                f"column {r.column_name} has more than {MAX_LEVELS_PER_COLUMN} levels; "
-                "use first_appearance_codes instead of one-hot columns"
-            )
-        out[r.column_name] = list(r.levels)
-    return out
-
-
-def columns_with_nulls(df: DataFrame, columns: Sequence[str]) -> set[str]:
-    if not columns:
-        return set()
-    row = df.agg(*[F.count_if(missing(df, c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
-    return {c for i, c in enumerate(columns) if row[f"n{i}"] > 0}
-
+def dummy_levels(df: DataFrame, columns: Sequence[str], drop_first: bool = False, dummy_na: bool = False, nulls_first: bool = False) -> DataFrame:
+    """The dummy columns of ``columns``: column_name, level, dummy_column and position (from 1).
 
-def dummy_specs(
-    levels: dict[str, list[str]],
-    columns: Sequence[str],
-    drop_first: bool | dict[str, bool] = False,
-    dummy_na: bool = False,
-) -> list[tuple[str, str, str | None]]:
-    """(dummy_name, source column, level or None for the null indicator), in order."""
-    specs = []
-    for c in columns:
-        drop = drop_first[c] if isinstance(drop_first, dict) else drop_first
-        lv = levels.get(c, [])
-        for level in (lv[1:] if drop else lv):
-            specs.append((f"{c}_{level}", c, level))
-        if dummy_na:
-            specs.append((f"{c}_nan", c, None))
-    return specs
-
-
-def dummy_value(spec: tuple[str, str, str | None]) -> Column:
-    _, c, level = spec
-    col = F.col(quote(c))
-    hit = col.isNull() if level is None else col.eqNullSafe(F.lit(level))
-    return hit.cast("int")
-
-
-def dummies_long(
-    df: DataFrame,
-    id_col: str,
-    specs: list[tuple[str, str, str | None]],
-    signed: bool = False,
-    with_position: bool = False,
-) -> DataFrame:
-    """One row per id and dummy column with its 0/1 value (or -1/+1 when ``signed``)."""
-    structs = []
-    for pos, spec in enumerate(specs, start=1):
-        v = dummy_value(spec)
-        if signed:
-            v = (v * 2 - 1).cast("int")
-        fields = [F.lit(spec[0]).alias("dummy_column")]
-        if with_position:
-            fields.append(F.lit(pos).alias("position"))
-        fields.append(v.alias("value"))
-        structs.append(F.struct(*fields))
-    if not structs:
-        schema = "id bigint, dummy_column string" + (", position int" if with_position else "") + ", value int"
-        return df.sparkSession.createDataFrame([], schema)
-    out = df.select(id_col, F.explode(F.array(*structs)).alias("_d"))
-    cols = [id_col, "_d.dummy_column"] + (["_d.position"] if with_position else []) + ["_d.value"]
-    return out.select(*cols)
-
-
-def dummy_encode_specs(
-    df: DataFrame, columns: Sequence[str]
-) -> list[tuple[str, str, str | None]]:
-    """Columns holding a null keep every level and come first; the others drop their first level."""
-    levels = fit_levels(df, columns)
-    with_nulls = columns_with_nulls(df, columns)
-    first = [c for c in columns if c in with_nulls]
-    rest = [c for c in columns if c not in with_nulls]
-    return dummy_specs(levels, first, False) + dummy_specs(levels, rest, True)
+    There is one for each distinct value, in the order of ``columns`` and then of levels as
+    binary text.  ``drop_first`` leaves out each column's first level, and ``dummy_na`` adds an
+    indicator of nulls, with a null level.  With ``nulls_first``, columns that hold nulls come
+    first and keep all levels, while the others lose their first.  One pass finds
+    levels and nulls, and no column's levels pass through one task or the driver.
+    """
+    found = to_long(df.select(*map(quote, columns)), [], columns, "column_name", "level").distinct()
+    place = F.array_position(F.array(*map(F.lit, columns)), F.col("column_name"))
+    about = found.groupBy("column_name").agg(F.min("level").alias("first"), F.bool_or(F.col("level").isNull()).alias("has_null"), F.min(place).alias("place"))
+    if dummy_na:
+        found = found.where("level IS NOT NULL").unionByName(about.select("column_name", F.lit(None).cast("string").alias("level")))
+    else:
+        found = found.where("level IS NOT NULL")
+    # One row per column.
+    kept = found.join(F.broadcast(about), "column_name").withColumn("late", F.lit(nulls_first) & ~F.col("has_null"))
+    kept = kept.where(~((F.col("late") | F.lit(drop_first)) & F.col("level").eqNullSafe(F.col("first")) & F.col("level").isNotNull()))
+    kept = global_position(kept.withColumn("is_na", F.col("level").isNull()), ["late", "place", "is_na", "level"], "position")
+    name = F.concat("column_name", F.lit("_"), F.coalesce("level", F.lit("nan")))
+    return kept.select("column_name", "level", name.alias("dummy_column"), (F.col("position") + 1).cast("int").alias("position"))
+
+
+def dummies_long(df: DataFrame, id_col: str, columns: Sequence[str], levels: DataFrame, signed: bool = False) -> DataFrame:
+    """A row per id and dummy column of ``levels``: dummy_column, position and 0/1 value (or -1/+1 when ``signed``)."""
+    cells = to_long(df.select(quote(id_col), *map(quote, columns)), [id_col], columns, "column_name", "held")
+    hit = F.col("held").eqNullSafe(F.col("level")).cast("int")
+    return cells.join(levels, "column_name").select(id_col, "dummy_column", "position", (hit * 2 - 1 if signed else hit).cast("int").alias("value"))
+
+
+def one_hot_vectors(df: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
+    """``id_col`` and a sparse vector <column>_levels for each of ``columns``.
+
+    Entry 0 stands for null, and the others for the column's levels in binary text
+    order.  A row takes the same space however many levels there are, and only each
+    column's number of levels reaches the driver.
+    """
+    levels = to_long(df.select(*map(quote, columns)), [], columns, "column_name", "level").where("level IS NOT NULL").distinct()
+    codes = position_within(levels, "column_name", ["level"], "code")
+    coded = apply_codes(df.select(quote(id_col), *map(quote, columns)), codes, columns, id_col)
+    coded = coded.select(quote(id_col), *((F.col(quote(c)) + 1).cast("double").alias(c) for c in columns)).persist()
+    names = [f"{c}_levels" for c in columns]
+    return OneHotEncoder(inputCols=list(columns), outputCols=names, dropLast=False).fit(coded).transform(coded).select(id_col, *names)
 
 
 def char_codes(column: str, width: int = 4, pad: str = "@", prefix: str | None = None) -> list[Column]:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from foldwise.functions.columns import quote
 
 META_COLUMNS = ("id", "target")
+TRACKED_LEVELS = 10_000
 
 
 def is_numeric(dtype: T.DataType) -> bool:
@@ -126,24 +127,13 @@ def constant_columns(df: DataFrame, exclude: Iterable[str] = META_COLUMNS) -> li
 
 
 def top_levels(df: DataFrame, column: str, k: int = 20) -> DataFrame:
-    """The k most frequent non-null values of ``column`` with their counts.
+    """The k most frequent non-null values of ``column``: rank, level and approx_count.
 
-    Counting is a partial-then-final hash aggregate; the top-k keeps only k
-    rows per task before the final merge, so memory stays bounded by the
-    number of distinct levels per task and k.
+    A sketch of fixed size counts them, however many distinct values there are.  With
+    ``TRACKED_LEVELS`` entries its counts are off by less than a thousandth of all rows.
     """
-    counts = (
-        df.where(F.col(quote(column)).isNotNull())
-        .groupBy(F.col(quote(column)).alias("level"))
-        .agg(F.count(F.lit(1)).alias("approx_count"))
-    )
-    top = counts.orderBy(F.desc("approx_count"), F.asc("level")).limit(k)
-    return top.select(
-        # A window over the k surviving rows only.
-        F.row_number()
-        .over(Window.orderBy(F.desc("approx_count"), F.asc("level")))
-        .cast("int")
-        .alias("rank"),
-        "level",
-        F.col("approx_count").cast("bigint").alias("approx_count"),
-    )
+    found = df.where(F.col(quote(column)).isNotNull()).agg(F.expr(f"approx_top_k({quote(column)}, {TRACKED_LEVELS // 10}, {TRACKED_LEVELS})").alias("top"))
+    levels = found.select(F.explode("top").alias("top")).select(F.col("top.item").alias("level"), F.col("top.count").alias("approx_count"))
+    # At most a tenth of the sketch's entries reach this window.
+    rank = F.row_number().over(Window.orderBy(F.desc("approx_count"), "level"))
+    return levels.select(rank.alias("rank"), "level", "approx_count").where(F.col("rank") <= k)

@@ -271,9 +271,8 @@ def one_hot(
 ) -> DataFrame:
     """0/1 column per sorted level of each string column except v22 (long form)."""
     df = distinct_rows(_claims(spark, data_dir))
-    levels = E.fit_levels(df, ENCODED_STRING_COLUMNS)
-    specs = E.dummy_specs(levels, ENCODED_STRING_COLUMNS, drop_first, dummy_na)
-    return E.dummies_long(df, "id", specs)
+    levels = E.dummy_levels(df, ENCODED_STRING_COLUMNS, drop_first, dummy_na)
+    return E.dummies_long(df, "id", ENCODED_STRING_COLUMNS, levels).drop("position")
 
 
 def _dummy_encode_sql(signed: bool, position: bool) -> str:
@@ -304,8 +303,8 @@ SIGNED_DUMMIES_SQL = _dummy_encode_sql(signed=True, position=False)
 def dummy_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dummy columns: columns with nulls keep every level and come first, others drop one."""
     df = distinct_rows(_claims(spark, data_dir))
-    specs = E.dummy_encode_specs(df, ENCODED_STRING_COLUMNS)
-    return E.dummies_long(df, "id", specs, with_position=True)
+    levels = E.dummy_levels(df, ENCODED_STRING_COLUMNS, nulls_first=True)
+    return E.dummies_long(df, "id", ENCODED_STRING_COLUMNS, levels)
 
 
 def signed_dummies(
@@ -314,8 +313,7 @@ def signed_dummies(
     """Dummy-encoded string columns (minus ``exclude``) mapped from 0/1 to -1/+1."""
     df = distinct_rows(_claims(spark, data_dir))
     cols = PR.string_columns(df, exclude)
-    specs = E.dummy_encode_specs(df, cols)
-    return E.dummies_long(df, "id", specs, signed=True)
+    return E.dummies_long(df, "id", cols, E.dummy_levels(df, cols, nulls_first=True), signed=True).drop("position")
 
 
 # --- profiles ----------------------------------------------------------------------

@@ -41,14 +41,32 @@ def test_first_appearance_codes(spark):
 
 def test_dummy_encode_order(spark):
     df = spark.createDataFrame([(1, "a", "u"), (2, None, "v"), (3, "b", "u")], "id long, x string, y string")
-    specs = E.dummy_encode_specs(df, ["x", "y"])
-    assert [s[0] for s in specs] == ["x_a", "x_b", "y_v"]
-    long = E.dummies_long(df, "id", specs).orderBy("dummy_column", "id").collect()
+    levels = E.dummy_levels(df, ["x", "y"], nulls_first=True)
+    assert [r.dummy_column for r in levels.orderBy("position").collect()] == ["x_a", "x_b", "y_v"]
+    long = E.dummies_long(df, "id", ["x", "y"], levels).orderBy("dummy_column", "id").collect()
     assert [r.value for r in long] == [1, 0, 0, 0, 0, 1, 0, 1, 0]
-    signed = E.dummies_long(df, "id", specs, signed=True).where("dummy_column = 'x_a'").orderBy("id")
+    signed = E.dummies_long(df, "id", ["x", "y"], levels, signed=True).where("dummy_column = 'x_a'").orderBy("id")
     assert [r.value for r in signed.collect()] == [1, -1, -1]
 
 
+def test_one_hot_keeps_any_number_of_levels(spark):
+    n = 30_000
+    df = spark.range(n).selectExpr("id", "CASE WHEN id % 3 > 0 THEN lpad(CAST(id AS STRING), 6, '0') END AS code", "CAST(id % 2 AS STRING) AS odd")
+    assert E.dummy_levels(df, ["code", "odd"], dummy_na=True).count() == 20_000 + 2 + 2
+    rows = {r.id: (r.code_levels, r["odd_levels"]) for r in E.one_hot_vectors(df, "id", ["code", "odd"]).where("id < 6").collect()}
+    assert {k: (v.size, int(v.indices[0]), float(v.values[0])) for k, (v, _) in rows.items()} == {k: (20_001, 0 if k % 3 == 0 else k - k // 3, 1.0) for k in range(6)}
+    assert {k: int(v.indices[0]) for k, (_, v) in rows.items()} == {k: 1 + k % 2 for k in range(6)}
+
+
+def test_frequent_levels_of_many(spark):
+    n = 200_000
+    df = spark.range(n).selectExpr("CASE WHEN id % 4 = 0 THEN 'a' WHEN id % 4 = 1 THEN CAST(id % 40 AS STRING) WHEN id % 4 = 2 THEN CAST(id AS STRING) END AS v")
+    found = PR.top_levels(df, "v", 11).collect()
+    assert [r["rank"] for r in found] == list(range(1, 12))
+    assert (found[0].level, {r.level for r in found[1:]}) == ("a", {str(k) for k in range(1, 40, 4)})
+    assert all(abs(r.approx_count - (n / 4 if r.level == "a" else n / 40)) <= n / 1000 for r in found)
+
+
 def test_char_codes(spark):
     df = spark.createDataFrame([("AB",), (None,), ("ABCDE",)], "v22 string")
     rows = df.select(*E.char_codes("v22")).collect()
