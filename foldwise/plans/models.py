@@ -213,6 +213,13 @@ def load_run(spark: SparkSession, path: str):
     )
 
 
+def require_same_scores(model, restored, rows: DataFrame, feats) -> None:
+    """Raise if a restored model scores any of ``rows`` (id, features) in another way."""
+    before, after = C.score(model, rows, feats, ["id"]), C.score(restored, rows, feats, ["id"]).withColumnRenamed("p", "q")
+    if not before.join(after, "id").where("p != q").isEmpty():
+        raise RuntimeError("the restored model predicts something else")
+
+
 def model_run_roundtrip(spark: SparkSession, data_dir: str, path: str = "logistic_run") -> DataFrame:
     """Save the fitted balanced logistic model with its run record, restore both, and compare their predictions."""
     rows, feats = bank_rows(spark, data_dir)
@@ -225,10 +232,7 @@ def model_run_roundtrip(spark: SparkSession, data_dir: str, path: str = "logisti
     metrics = M.binary_metrics(C.score(model, holdout, feats, labelled), []).first().asDict()
     save_run(model, preset, metrics, target)
     restored, record = load_run(spark, target)
-    test = rows.where("NOT is_train")
-    before, after = C.score(model, test, feats, ["id"]), C.score(restored, test, feats, ["id"]).withColumnRenamed("p", "q")
-    if before.join(after, "id").where("p != q").count():
-        raise RuntimeError("the restored model predicts something else")
+    require_same_scores(model, restored, rows.where("NOT is_train"), feats)
     return record.select("model_type", F.explode("params").alias("param", "value"))
 
 
@@ -253,6 +257,8 @@ def train_validate_export(
     hm = M.binary_metrics(held, []).first().asDict()
     spark.createDataFrame([hm]).write.mode("overwrite").parquet(os.path.join(out_dir, "holdout_metrics"))
     save_run(model, LOGISTIC_BALANCED, {k: hm[k] for k in SIX}, os.path.join(out_dir, "run"))
+    restored, _ = load_run(spark, os.path.join(out_dir, "run"))
+    require_same_scores(model, restored, rows.where("is_train AND holdout"), feats)
     full, _ = C.fit(LOGISTIC_BALANCED, _weighted(rows.where("is_train")), feats, "target", "weight")
     out = C.score(full, rows.where("NOT is_train"), feats, [F.col("id").alias("ID")]).withColumnRenamed(
         "p", "PredictedProb"

@@ -5,6 +5,8 @@ the small reports around them.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +14,9 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.random import uniform_hash_sql
 from foldwise.operators import games as G
-from foldwise.session import scratch_path
+from foldwise.session import Scratch, scratch_path
 from foldwise.sources.tables import read_table
-from foldwise.sources.writers import checked_write, overwrite_roundtrip
+from foldwise.sources.writers import NullValuesError, checked_write, overwrite_roundtrip
 
 SEASON_FLOOR = 2008
 LAGS = 6
@@ -376,14 +378,21 @@ def pair_training_set(
 ) -> DataFrame:
     """Season results to labelled team pairs with six lagged win-ratio differences.
 
-    Validates and deduplicates games, fills absent teams with 0.5, checks the
-    panel covers every known team in every season, and, when ``out_path`` is
-    given, refuses to write a null feature before writing the table.
+    Validates and deduplicates games, fills absent teams with 0.5 and checks that the
+    panel covers every known team in every season.  A difference is null where a
+    season has no valid games.  The rows are then only returned, with a warning, and not
+    written to ``out_path``, by default a new folder of the run.
     """
     out_path = out_path or scratch_path(spark, "pair_training_set")
-    out, report = build_pair_training_set(read_table(spark, data_dir, "season_games"))
+    # Written once: seasons, panel, report and rows all read the valid games.
+    games = Scratch(spark, "valid-games").table(G.valid_games(read_table(spark, data_dir, "season_games")), keep=True)
+    out, report = build_pair_training_set(games)
     require_complete(report)
-    checked_write(out, out_path)
+    out = Scratch(spark, "pairs").table(out, keep=True)
+    try:
+        checked_write(out, out_path)
+    except NullValuesError as refused:
+        warnings.warn(str(refused), stacklevel=2)
     return out
 
 
