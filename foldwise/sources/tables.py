@@ -8,10 +8,18 @@ and pushes filters into the scan.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from foldwise.functions.columns import quote
+from foldwise.session import Scratch
+
+# Columns beside a file's own while it is read.
+RECORD, FILE = "_malformed_record", "_source_file"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -27,55 +35,44 @@ def read_table(
     return reader.parquet(table_path(data_dir, name))
 
 
+def _narrowest(text: DataFrame, columns: list[str]) -> T.StructType:
+    """For each text column the first of int, bigint and double that fits all of its values, or string."""
+    kinds = {"int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType()}
+    misfits = [F.count_if(F.col(quote(c)).isNotNull() & F.col(quote(c)).try_cast(kind).isNull()).alias(f"{i} {kind}") for i, c in enumerate(columns) for kind in kinds]
+    found = text.agg(*misfits).first()
+    return T.StructType([T.StructField(c, next((kinds[kind] for kind in kinds if found[f"{i} {kind}"] == 0), T.StringType())) for i, c in enumerate(columns)])
+
+
 def read_csv_tables(
     spark: SparkSession,
     paths: dict[str, str],
     schemas: dict[str, T.StructType] | None = None,
-    null_tokens: tuple[str, ...] = ("", "NA", "NaN", "nan", "null", "NULL"),
-) -> dict[str, DataFrame]:
-    """Read a name-to-path map of headed CSV files.
+    null_tokens: tuple[str, ...] = ("", "NA", "NaN", "NULL"),
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Read named CSV files, or folders of them, with headers: typed tables by name, and the malformed records.
 
-    With a schema for a name, the file is read under it (no inference).
-    Otherwise every column is read as text, the usual missing-value tokens
-    become NULL, and each column is cast to the narrowest of int, bigint or
-    double that holds all of its non-null values; anything else stays text.
-    Inference runs as one aggregate over all columns, not one job per column.
+    A record is malformed if it has more fields than the header, or a value that doesn't fit
+    its column in ``schemas``; the second result has its table, file and text.  Columns of a
+    file without a schema get the narrowest of int, bigint, double and string that fits.
+    ``null_tokens`` are null in all columns, and other text stays as it is.  Quoted fields may
+    hold commas, line breaks and doubled quotes.  Each file is parsed once, as a whole, by
+    one task, so large tables should come as many files.
     """
-    from pyspark.sql import functions as F
-
-    schemas = schemas or {}
-    out: dict[str, DataFrame] = {}
+    scratch = Scratch(spark, "csv-tables")
+    tables, malformed = {}, [spark.createDataFrame([], "table string, file string, record string")]
     for name, path in paths.items():
-        if not path.lower().endswith((".csv", ".csv.gz", ".txt")) and not os.path.isdir(path):
+        if "." in os.path.basename(path.rstrip("/")) and not path.lower().endswith((".csv", ".csv.gz", ".txt")):
             raise ValueError(f"unsupported file type for {name}: {path}")
-        if name in schemas:
-            out[name] = spark.read.csv(path, header=True, schema=schemas[name])
-            continue
-        raw = spark.read.csv(path, header=True, inferSchema=False)
-        cleaned = raw.select(
-            [
-                F.when(F.col(f"`{c}`").isin(list(null_tokens)), None)
-                .otherwise(F.col(f"`{c}`"))
-                .alias(c)
-                for c in raw.columns
-            ]
-        )
-        checks = []
-        for c in cleaned.columns:
-            col = F.col(f"`{c}`")
-            for kind in ("int", "bigint", "double"):
-                bad = F.sum(
-                    F.when(col.isNotNull() & col.try_cast(kind).isNull(), 1).otherwise(0)
-                )
-                checks.append(bad.alias(f"{kind}\u0001{c}"))
-        stats = cleaned.agg(*checks).first().asDict() if checks else {}
-        cols = []
-        for c in cleaned.columns:
-            target = next(
-                (k for k in ("int", "bigint", "double") if (stats.get(f"{k}\u0001{c}") or 0) == 0),
-                None,
-            )
-            col = F.col(f"`{c}`")
-            cols.append((col.try_cast(target) if target else col).alias(c))
-        out[name] = cleaned.select(cols)
-    return out
+        reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("enforceSchema", False)
+        columns = reader.csv(path).columns
+        fields = ", ".join(f"{quote(c)} string" for c in [*columns, RECORD])
+        parsed = reader.option("columnNameOfCorruptRecord", RECORD).schema(fields).csv(path)
+        cleaned = [F.when(~F.col(quote(c)).isin(*null_tokens), F.col(quote(c))).alias(c) for c in columns]
+        text = scratch.table(parsed.select(*cleaned, RECORD, F.col("_metadata.file_path").alias(FILE)), keep=True)
+        schema = (schemas or {}).get(name) or _narrowest(text.where(F.col(RECORD).isNull()), columns)
+        typed = {f.name: F.col(quote(f.name)).try_cast(f.dataType) for f in schema.fields}
+        misfit = reduce(Column.__or__, [F.col(quote(c)).isNotNull() & value.isNull() for c, value in typed.items()], F.col(RECORD).isNotNull())
+        tables[name] = text.where(~misfit).select(*(value.alias(c) for c, value in typed.items()))
+        record = F.coalesce(RECORD, F.to_csv(F.struct(*(quote(c) for c in columns))))
+        malformed.append(text.where(misfit).select(F.lit(name).alias("table"), F.col(FILE).alias("file"), record.alias("record")))
+    return tables, reduce(DataFrame.unionByName, malformed)
