@@ -12,6 +12,7 @@ from functools import reduce
 from itertools import product
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,6 @@ from foldwise.models import boosting as B
 from foldwise.models import classifiers as C
 from foldwise.models.ensemble import Ensemble, fit_member, in_parallel, out_of_fold_scores
 from foldwise.models.linear_groups import LinearGroups
-from foldwise.models.logistic import LogisticModel
 from foldwise.operators import metrics as M
 from foldwise.operators import splits as S
 from foldwise.plans import bank as BK
@@ -194,7 +194,7 @@ def kfold_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_run(model, preset: C.Preset, metrics: dict, path: str) -> None:
     """Save a fitted model and its run record (type, parameters, metrics) under ``path``."""
     spark = SparkSession.getActiveSession()
-    model.write().overwrite().save(os.path.join(path, "model"))
+    PipelineModel([model]).write().overwrite().save(os.path.join(path, "model"))
     write_record(spark, preset.kind, {k: str(v) for k, v in preset.params.items()}, metrics, path)
 
 
@@ -208,9 +208,8 @@ def write_record(spark: SparkSession, kind: str, params: dict[str, str], metrics
 
 
 def load_run(spark: SparkSession, path: str):
-    return LogisticModel.load(os.path.join(path, "model")), spark.read.parquet(
-        os.path.join(path, "run")
-    )
+    """The model and the run record that ``save_run`` wrote, whatever kind of model it is."""
+    return PipelineModel.load(os.path.join(path, "model")).stages[0], spark.read.parquet(os.path.join(path, "run"))
 
 
 def require_same_scores(model, restored, rows: DataFrame, feats) -> None:
@@ -267,50 +266,57 @@ def train_validate_export(
     return out
 
 
+def grid_presets(grids: Sequence[tuple[str, dict[str, list]]]) -> dict[str, C.Preset]:
+    """All combinations of each (model kind, grid), by their parameters as JSON; several kinds are told apart there."""
+    several = len({kind for kind, _ in grids}) > 1
+    presets = {}
+    for kind, grid in grids:
+        names = sorted(grid)
+        for values in product(*(grid[name] for name in names)):
+            params = dict(zip(names, values))
+            presets[json.dumps({**params, **({"model": kind} if several else {})}, sort_keys=True)] = C.Preset(kind, params)
+    return presets
+
+
+def search_grids(rows: DataFrame, features: list[str], label: str, key: str, grids: Sequence[tuple[str, dict[str, list]]], folds: int = 3) -> DataFrame:
+    """(params, fold, log_loss) for every combination of ``grids`` and every fold, with some fits at a time."""
+    part = S.stratified_folds(rows, key, label, folds, 1).persist()
+
+    def trial(params: str, preset: C.Preset, fold: int) -> tuple[str, int, float]:
+        train, held = S.fold_complement(part, "fold", fold)
+        model, _ = fit_member(preset, train, features, label, key)
+        scored = C.score(model, held, features, [F.col(label).alias("label")])
+        return params, fold, float(scored.agg(M.binary_metric_aggs()[4]).first()[0])
+
+    trials = in_parallel((lambda args=(params, preset, fold): trial(*args)) for params, preset in grid_presets(grids).items() for fold in range(folds))
+    part.unpersist()
+    return rows.sparkSession.createDataFrame(trials, "params string, fold int, log_loss double")
+
+
 def grid_search(
     spark: SparkSession,
     data_dir: str,
-    grid: dict[str, list] | None = None,
+    grids: Sequence[tuple[str, dict[str, list]]] = (("logistic", {"C": [0.01, 0.1, 1], "penalty": ["l1", "l2"]}),),
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Every logistic (C, penalty) combination by 3-fold CV on evaluation-train bank rows.
+    """Every combination of ``grids`` by 3-fold CV on evaluation-train bank rows.
 
-    The fold data is cached once and every combination is fitted on the same
-    folds; the lowest mean held-out log loss wins (ties to grid order), is
-    refitted on the whole part and saved as ``best`` under ``out_dir``, beside
-    the ``trials`` table.
+    A grid names a model kind and lists values per parameter.  The lowest mean held-out log
+    loss wins (ties to grid order), is refitted on the whole part and saved as ``best``
+    under ``out_dir``, beside the ``trials`` table.
     """
     out_dir = out_dir or scratch_path(spark, "grid_search")
-    grid = grid or {"C": [0.01, 0.1, 1], "penalty": ["l1", "l2"]}
-    names = sorted(grid)
     rows, feats = bank_rows(spark, data_dir)
-    part = S.stratified_folds(rows.where("is_train AND NOT holdout"), "id", "target", 3, 1).cache()
-    trials = []
-    results = []
-    for combo in product(*[grid[n] for n in names]):
-        params = dict(zip(names, combo))
-        preset = C.Preset("logistic", params)
-        losses = []
-        for f in range(3):
-            train, held = S.fold_complement(part, "fold", f)
-            model, _ = C.fit(preset, train, feats, "target")
-            scored = C.score(model, held, feats, [F.col("target").alias("label")])
-            ll = scored.agg(M.binary_metric_aggs()[4]).first()[0]
-            losses.append(ll)
-            trials.append((json.dumps(params, sort_keys=True), f, float(ll)))
-        results.append((json.dumps(params, sort_keys=True), sum(losses) / len(losses)))
-    best = min(range(len(results)), key=lambda i: (results[i][1], i))
-    best_params = json.loads(results[best][0])
-    refitted, _ = C.fit(C.Preset("logistic", best_params), part, feats, "target")
-    save_run(refitted, C.Preset("logistic", best_params), {"ll": results[best][1]}, os.path.join(out_dir, "best"))
-    spark.createDataFrame(trials, "params string, fold int, log_loss double").write.mode(
-        "overwrite"
-    ).parquet(os.path.join(out_dir, "trials"))
-    part.unpersist()
-    return spark.createDataFrame(
-        [(p, ll, i == best) for i, (p, ll) in enumerate(results)],
-        "params string, mean_log_loss double, best boolean",
-    )
+    part = rows.where("is_train AND NOT holdout")
+    trials = search_grids(part, feats, "target", "id", grids)
+    trials.write.mode("overwrite").parquet(os.path.join(out_dir, "trials"))
+    # One row per combination, from a table that the driver made.
+    means = {row.params: row.ll for row in trials.groupBy("params").agg(F.avg("log_loss").alias("ll")).collect()}
+    presets = grid_presets(grids)
+    best = min(presets, key=means.__getitem__)
+    refitted, used = fit_member(presets[best], part, feats, "target", "id")
+    save_run(refitted, used, {"ll": means[best]}, os.path.join(out_dir, "best"))
+    return spark.createDataFrame([(params, means[params], params == best) for params in presets], "params string, mean_log_loss double, best boolean")
 
 
 # --- refit, export, importance ------------------------------------------------------------
