@@ -81,4 +81,5 @@ def assert_same(df, sql, data_dir, check_columns=True):
         assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     assert len(got) == len(expected), (len(got), len(expected))
     for g, e in zip(got, expected):
-        assert g == e, (g, e)
+        # Sums in another order may fall on the other side of a rounding limit.
+        assert len(g) == len(e) and all(x == y or isinstance(x, float) and isinstance(y, float) and abs(x - y) <= 1.001e-6 for x, y in zip(g, e)), (g, e)
