@@ -7,6 +7,9 @@ the first ``x - need(x) + L`` n-grams of one and the first ``y - need(y) + L`` o
 the other share at least L.  Every document picks its own L: a longer prefix
 costs more postings but asks for more matches before a pair is verified.  A pair
 is verified once it shares as many prefix n-grams as the smaller L of the two.
+Texts that share too few prefix n-grams with all others together leave before any
+pair is formed, and pairs whose parity bits differ too much leave before whole sets
+are read; both bounds are exact.
 
 Large groups of similar texts would have a quadratic number of pairs.  As the
 result is the connected components, the job first links the holders of
@@ -17,10 +20,11 @@ different components, which is exact.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.components import connected_components
@@ -36,6 +40,7 @@ CHANCE_HOLDERS = 0.2
 PIVOT_ROUNDS = 2
 PAIRS_PER_POSTING = 10
 LARGE_GROUP = 16
+PARITY_BITS = 512
 
 
 def _need(n: np.ndarray, percent: int) -> np.ndarray:
@@ -99,19 +104,20 @@ def _signatures(docs: DataFrame, words: int, percent: int, ngrams: np.ndarray, s
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sets, matches, prefixes = [], [], [], []
+            sizes, sets, matches, prefixes, parities = [], [], [], [], []
             for grams, common in weighted_shingles(batch.column(1), words, shared.value[1]):
                 start, level = prefix(grams, common, shared.value[0], percent) if len(grams) else (grams, 0)
                 sizes.append(len(grams))
                 sets.append(set_id(grams))
                 matches.append(level)
                 prefixes.append(start)
+                parities.append(parity(grams))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(matches, pa.int32()), _lists(prefixes)],
-                ["doc_id", "n_shingles", "node", "matches", "prefix"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(matches, pa.int32()), _lists(prefixes), _lists(parities)],
+                ["doc_id", "n_shingles", "node", "matches", "prefix", "parity"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, node long, matches int, prefix array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, node long, matches int, prefix array<long>, parity array<long>")
 
 
 def set_id(grams: np.ndarray) -> int:
@@ -121,6 +127,16 @@ def set_id(grams: np.ndarray) -> int:
     return int(np.uint64(total).view(np.int64))
 
 
+def parity(grams: np.ndarray) -> np.ndarray:
+    """For each of ``PARITY_BITS`` hash buckets, whether it holds an odd number of n-grams.
+
+    Each n-gram that only one of two sets holds flips one bit, so the number of
+    different bits is at most the number of such n-grams.
+    """
+    odd = np.bincount((grams % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) % 2 > 0
+    return np.packbits(odd).view(np.uint64)
+
+
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """(node, grams) of the documents in ``wanted`` (doc_id), and of a few others.
 
@@ -144,7 +160,11 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
 def _similar(tables: Scratch, pairs: DataFrame, texts: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
-    pairs = tables.table(pairs)
+    a = texts.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("parity").alias("parity_a"))
+    b = texts.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("parity").alias("parity_b"))
+    flipped = sum(F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_BITS // 64))
+    close = (100 + percent) * flipped <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+    pairs = tables.table(pairs.join(a, "a").join(b, "b").filter(close).select("a", "b"))
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = tables.table(_sets(docs, texts.select("node", "doc_id").join(nodes, "node"), words))
     a = sets.select(F.col("node").alias("a"), F.col("grams").alias("of_a"))
@@ -168,12 +188,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     with Scratch(spark, "near-duplicates") as tables:
         signatures = tables.table(_signatures(docs, words, percent, *frequencies(docs, words)))
-        same = F.first(F.struct(F.col("n_shingles").alias("size"), "matches", "prefix")).alias("same")
+        same = F.first(F.struct(F.col("n_shingles").alias("size"), "matches", "prefix", "parity")).alias("same")
         texts = tables.table(signatures.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), same).select("node", "doc_id", "same.*"))
         postings = texts.select("node", "size", "matches", F.posexplode("prefix").alias("place", "gram"))
-        held = postings.groupBy("gram").agg(F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most"))
-        shared = held.filter((F.col("n") > 2) | ((F.col("n") == 2) & (100 * F.col("least") >= percent * F.col("most")))).select("gram")
-        postings = tables.table(postings.join(shared, "gram"))
+        held = postings.groupBy("gram").agg(F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most"), F.min("matches").alias("asked"))
+        shared = held.filter((F.col("n") > 2) | ((F.col("n") == 2) & (100 * F.col("least") >= percent * F.col("most")))).select("gram", "asked")
+        postings = tables.table(_promising(postings.join(shared, "gram")))
         groups = _components(tables, postings, lambda pairs: _similar(tables, pairs, texts, docs, words, percent), percent)
 
         named = texts.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -185,12 +205,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return tables.table(result, keep=True)
 
 
+def _promising(postings: DataFrame) -> DataFrame:
+    """The postings of texts that can still be similar to another one.
+
+    ``postings`` are those of n-grams in several prefixes, with ``asked``, the fewest
+    matches that a holder asks for.  A similar pair shares as many of them as one of
+    the two asks for.  ``before`` is the number of a text's postings ahead of each.
+    """
+    grams = F.array_sort(F.collect_list(F.struct("place", "gram", "asked"))).alias("grams")
+    texts = postings.groupBy("node").agg(F.first("size").alias("size"), F.first("matches").alias("matches"), grams)
+    easier = [(F.col("matches") > n) & (F.size(F.filter("grams", lambda g, n=n: g["asked"] <= n)) >= n) for n in range(1, MAX_MATCHES)]
+    enough = reduce(Column.__or__, easier, F.size("grams") >= F.col("matches"))
+    return texts.filter(enough).select("node", "size", "matches", F.posexplode("grams").alias("before", "g")).select("node", "size", "matches", "before", "g.place", "g.gram")
+
+
 def _components(tables: Scratch, postings: DataFrame, similar: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """(node, component) of all texts that are similar to another one."""
     groups = postings.sparkSession.createDataFrame([], "node long, component long")
     alike = F.least("size", "other_size") * 100 >= percent * F.greatest("size", "other_size")
     for turn in range(PIVOT_ROUNDS + 1):
-        placed = postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        placed = tables.table(postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
         by_group = placed.groupBy("gram", "component").agg(F.count("*").alias("n"))
         main = by_group.groupBy("gram").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
         main = main.select("gram", F.col("main.component").alias("main"), (F.col("n") - F.col("main.n")).alias("rest"), "n").filter("rest > 0")
@@ -209,7 +243,7 @@ def _components(tables: Scratch, postings: DataFrame, similar: Callable[[DataFra
     return groups
 
 
-def _pivot_pairs(placed: DataFrame, turn: int, alike: F.Column) -> DataFrame:
+def _pivot_pairs(placed: DataFrame, turn: int, alike: Column) -> DataFrame:
     """Each text with one pivot per shared n-gram, if they are not grouped yet."""
     draw = F.struct(F.xxhash64("node", "gram", F.lit(turn)).alias("draw"), "node", "size", "component")
     pivots = placed.groupBy("gram").agg(F.min(draw).alias("p"))
@@ -218,21 +252,21 @@ def _pivot_pairs(placed: DataFrame, turn: int, alike: F.Column) -> DataFrame:
     return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
-def _remaining_pairs(placed: DataFrame, alike: F.Column, percent: int) -> DataFrame:
+def _remaining_pairs(placed: DataFrame, alike: Column, percent: int) -> DataFrame:
     """All pairs between different components that share enough prefix n-grams.
 
     Of two texts in different components at most one is in the n-gram's main
-    component, so each shared n-gram is met once from a text outside of it.  The
-    places of the shared n-grams bound how many more can follow.
+    component, so each shared n-gram is met once from a text outside of it.  Its
+    place in both texts bounds how many they share before and after it.
     """
     outside = placed.filter("component != main")
     in_main = F.col("component") == F.col("main")
-    other = {name: F.col(name).alias(f"other_{name}") for name in ("size", "matches", "component", "place")}
+    other = {name: F.col(name).alias(f"other_{name}") for name in ("size", "matches", "component", "place", "before")}
     others = placed.select("gram", F.col("node").alias("other"), *other.values(), in_main.alias("in_main"))
     once = F.col("in_main") | (F.col("node") < F.col("other"))
     # Similar sets of sizes x and y share at least percent * (x + y) / (100 + percent) n-grams.
     shared = percent * (F.col("size") + F.col("other_size")) / (100 + percent)
-    here = F.least("place", "other_place") + F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    here = F.least("before", "other_before") + F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
     pairs = outside.join(others, "gram").filter((F.col("component") != F.col("other_component")) & once & alike & (here >= shared - 0.01))
     ends = [F.struct(F.col(f"{end}").alias("node"), (F.col(size) - F.col(place) - 1).alias("after")) for end, size, place in (("node", "size", "place"), ("other", "other_size", "other_place"))]
     pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), F.least("matches", "other_matches").alias("asked"), shared.alias("shared"))

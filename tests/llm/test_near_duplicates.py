@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from foldwise.llm.near_duplicates import document_groups, near_duplicates, prefix
+from foldwise.llm.near_duplicates import document_groups, near_duplicates, parity, prefix
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -75,3 +75,19 @@ def test_frequent_ngrams_lengthen_the_prefix():
 def test_whole_documents(spark, small_dir):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()]
     assert got(document_groups(spark, small_dir)) == expected(rows, 4, 85)
+
+
+def test_parity_bits_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 40, 3000):
+        a = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
+        b = np.unique(np.concatenate([a[size // 10 :], rng.integers(0, 2**63, size // 7).astype(np.uint64)]))
+        flipped = np.unpackbits((parity(a) ^ parity(b)).view(np.uint8)).sum()
+        assert flipped <= len(np.setxor1d(a, b)) and flipped % 2 == len(np.setxor1d(a, b)) % 2
+
+
+def test_texts_of_a_common_passage_and_few_own_words(spark):
+    rng = random.Random(9)
+    passage = [f"p{i}" for i in range(50)]
+    rows = [(i, " ".join([*(f"own{rng.random()}" for _ in range(rng.randrange(1, 12))), *passage[: rng.randrange(20, 51)]])) for i in range(150)]
+    assert got(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)) == expected(rows, 4, 85)
