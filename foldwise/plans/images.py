@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.random import uniform_hash_sql
@@ -15,8 +15,9 @@ from foldwise.operators import images as I
 from foldwise.operators import splits as S
 from foldwise.operators.rank import global_position, position_within
 from foldwise.session import scratch_path
+from foldwise.sources.schemas import DRIVER_IMAGES, IMAGE_FILES
 from foldwise.sources.tables import read_table
-from foldwise.sources.writers import overwrite_roundtrip, resolve_path
+from foldwise.sources.writers import overwrite_roundtrip
 
 SPLIT_SEED = 1
 GROUP_SHARE = 0.3
@@ -24,11 +25,11 @@ GROUP_FOLDS = 26
 
 
 def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "driver_images")
+    return read_table(spark, data_dir, "driver_images", DRIVER_IMAGES)
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "image_files")
+    return read_table(spark, data_dir, "image_files", IMAGE_FILES)
 
 
 # --- SQL building blocks ----------------------------------------------------------
@@ -356,6 +357,12 @@ def refuse_nan(df: DataFrame, col: str = "pixels") -> None:
         raise ValueError(f"refusing to write: NaN values in {col}")
 
 
+def without_nan(pixels: Column) -> Column:
+    """``pixels`` as they are; a row with a NaN fails the job that reads it."""
+    has_nan = F.exists(pixels, lambda v: F.isnan(v))
+    return F.when(has_nan, F.raise_error(F.lit("refusing to write: NaN values in pixels"))).otherwise(pixels)
+
+
 def tensor_roundtrip(spark: SparkSession, data_dir: str, path: str = "image_tensors") -> DataFrame:
     """Store keyed (1, 64, 64) pixel arrays with their shape and read them back."""
     scaled = I.scale_pixels(I.resize(I.grayscale(_files(spark, data_dir))))
@@ -371,31 +378,32 @@ def tensor_roundtrip(spark: SparkSession, data_dir: str, path: str = "image_tens
 
 
 def prepared_images(files: DataFrame, rotate_train: bool = True) -> DataFrame:
-    """(img, split, i, pixels): readable images grey, train ones rotated, 64 x 64, in [0, 1]."""
-    parts = I.with_path_parts(files).where(I.readable(files))
-    gray = I.grayscale(parts.select("origin", "height", "width", "n_channels", "data"))
-    meta = parts.select("origin", "img", "split")
+    """(img, split, i, pixels): readable images grey, train ones rotated, 64 x 64, in [0, 1].
+
+    Only the finished pixels are shuffled, to meet their number ``i``.
+    """
+    gray = I.with_path_parts(I.grayscale(files))
     angle = F.when(F.col("split") == "train", I.rotation_angle(F.col("origin"))).otherwise(0.0)
-    with_angle = gray.join(meta, "origin").withColumn("angle", angle if rotate_train else F.lit(0.0))
-    rotated = I.rotate(with_angle)
+    rotated = I.rotate(gray.withColumn("angle", angle if rotate_train else F.lit(0.0)))
     scaled = I.scale_pixels(I.resize(rotated))
-    numbered = position_within(meta, "split", ["origin"], "i")
+    names = I.with_path_parts(files.where(I.readable(files)).select("origin")).select("origin", "img", "split").distinct()
+    numbered = position_within(names, "split", ["origin"], "i")
     return scaled.join(numbered, "origin").select("img", "split", "i", "pixels")
 
 
-def prepare_images(
-    spark: SparkSession, data_dir: str, out_path: str | None = None
-) -> DataFrame:
+def prepare_images(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Numbered 64 x 64 grey pixel arrays for readable train and test images.
 
-    Unreadable files are left out (the ingest job quarantines them).  With
-    ``out_path``, the table is written with shape (1, 64, 64) after a NaN guard.
+    Under ``out_dir``, by default a new folder of the run, it writes ``images`` (with
+    their shape, 1 x 64 x 64) and ``quarantine``: the files that can't be read, with
+    their origin.  A NaN among the pixels fails the write, which then leaves no table.
     """
-    out_path = out_path or scratch_path(spark, "prepare_images")
-    out = prepared_images(_files(spark, data_dir))
-    refuse_nan(out)
-    out.select(
-        "img", "split", "i", F.lit(1).alias("channels"), F.lit(64).alias("height"),
-        F.lit(64).alias("width"), "pixels",
-    ).write.mode("overwrite").parquet(resolve_path(out, out_path))
-    return out
+    out_dir = out_dir or scratch_path(spark, "prepare_images")
+    files = _files(spark, data_dir)
+    unreadable = files.where(~F.coalesce(I.readable(files), F.lit(False)))
+    I.with_path_parts(unreadable.select("origin", "height", "width")).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    shape = [F.lit(1).alias("channels"), F.lit(I.TARGET_SIZE).alias("height"), F.lit(I.TARGET_SIZE).alias("width")]
+    table = prepared_images(files).select("img", "split", "i", *shape, without_nan(F.col("pixels")).alias("pixels"))
+    path = os.path.join(out_dir, "images")
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.schema(table.schema).parquet(path).select("img", "split", "i", "pixels")

@@ -24,6 +24,14 @@ CLAIMS_DROP_COLUMNS = [
     "v108", "v109", "v110", "v116", "v117", "v118", "v119", "v123", "v124", "v128",
 ]
 
+# The image manifest, and decoded image files: ``data`` holds the pixels' bytes by row.
+DRIVER_IMAGES = T.StructType([T.StructField(c, T.StringType()) for c in ("subject", "classname", "img")])
+IMAGE_FILES = T.StructType([
+    T.StructField("origin", T.StringType()),
+    *[T.StructField(c, T.IntegerType()) for c in ("height", "width", "n_channels", "mode")],
+    T.StructField("data", T.BinaryType()),
+])
+
 
 def _claims_type(name: str) -> T.DataType:
     if name in CLAIMS_STRING_COLUMNS:
