@@ -138,7 +138,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         start = 0
         while start < len(shared):
             limit = min(start + BLOCK_WORDS, np.searchsorted(kind, kind[start], "right"))
-            end = max(ends[np.searchsorted(ends, limit, "right") - 1], ends[np.searchsorted(ends, start, "right")])
+            # The first family comes whole, however large it is.
+            end = ends[max(np.searchsorted(ends, limit, "right") - 1, np.searchsorted(ends, start, "right"))]
             yield shared.slice(start, end - start)
             start = end
         held = rows.slice(whole).to_batches()

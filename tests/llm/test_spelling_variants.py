@@ -63,6 +63,17 @@ def test_words_of_few_letters_have_all_their_neighbours(spark):
         assert rows[word] == (len(others), words[max(others)], max(others))
 
 
+def test_many_words_with_two_common_parts(spark):
+    # Made-up words with two endings; each ending has more words than one block holds.
+    letters = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèé"
+    words = [f"{x}{y}bcde{last}" for last in "fg" for x in letters for y in letters]
+    found = near_words(spark.createDataFrame([(word, k) for k, word in enumerate(words)], "word string, n long"), 7)
+    rows = {row.word: (row.n_near, row.form, row.form_n) for row in found.collect()}
+    for word in words[::37]:
+        others = [k for k, other in enumerate(words) if near(word, other)]
+        assert rows[word] == (len(others), words[max(others)], max(others))
+
+
 def test_chains_and_odd_rows(spark):
     text = "abcdefgh " * 400 + "Abcdefgx " * 30 + "abcdefyx×abc " * 2 + "short short " + "z" * 900 + " " + "z" * 900
     rows = [(1, text, "x"), (None, None, "x"), (None, "abcdefgh", "x"), (3, "", "x"), (1, "abcdefgh", "x")]
