@@ -5,18 +5,19 @@ An image table has one row per decoded file: ``origin`` path, ``height``,
 height x width x channels bytes in B, G, R(, A) order.  An unreadable file
 has height -1.  Path parsing and reconciliation with the manifest are plain
 DataFrame expressions and joins; the pixel kernels (grey, rotate, resize)
-are numpy functions applied per image inside ``mapInPandas``, so Spark
-partitions the images and each task processes Arrow batches of them.
+are numpy functions applied per image inside ``mapInArrow``, so Spark
+partitions the images and each task holds the results of a few at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from foldwise.functions.random import uniform_hash
 
@@ -24,6 +25,7 @@ TARGET_SIZE = 64
 MAX_ANGLE = 10.0
 ROTATION_SEED = 2
 N_CLASSES = 10
+SLICE_IMAGES = 16
 
 
 # --- paths and manifest ---------------------------------------------------------
@@ -142,21 +144,24 @@ def round_pixels(x: np.ndarray) -> np.ndarray:
 # --- DataFrame wrappers ---------------------------------------------------------------
 
 
-def grayscale(files: DataFrame) -> DataFrame:
-    """Readable images as (origin, height, width, gray) with gray row-major ints 0..255."""
-    src = files.where(readable(files)).select("origin", "height", "width", "n_channels", "data")
+def map_pixels(images: DataFrame, kernel: Callable[..., np.ndarray], inputs: Sequence[str], keep: Sequence[str], out: str) -> DataFrame:
+    """The columns ``keep`` and ``out``, the row-major ints that ``kernel`` makes of each row's ``inputs``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_IMAGES):
+                few = batch.slice(start, SLICE_IMAGES)
+                rows = zip(*(few.column(name).to_pandas() for name in inputs))
+                pixels = pa.array([kernel(*row).ravel() for row in rows], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([*(few.column(name) for name in keep), pixels], [*keep, out])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            gray = [
-                gray_pixels(d, h, w, c).ravel()
-                for d, h, w, c in zip(b["data"], b["height"], b["width"], b["n_channels"])
-            ]
-            yield pd.DataFrame(
-                {"origin": b["origin"], "height": b["height"], "width": b["width"], "gray": gray}
-            )
+    schema = T.StructType([images.schema[name] for name in keep]).add(out, T.ArrayType(T.IntegerType()))
+    return images.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(run, schema)
 
-    return src.mapInPandas(run, "origin string, height int, width int, gray array<int>")
+
+def grayscale(files: DataFrame) -> DataFrame:
+    """Readable images as (origin, height, width, gray) with gray row-major ints 0..255."""
+    return map_pixels(files.where(readable(files)), gray_pixels, ["data", "height", "width", "n_channels"], ["origin", "height", "width"], "gray")
 
 
 def rotation_angle(key: Column, seed: int = ROTATION_SEED, max_angle: float = MAX_ANGLE) -> Column:
@@ -167,36 +172,19 @@ def rotation_angle(key: Column, seed: int = ROTATION_SEED, max_angle: float = MA
 def rotate(gray: DataFrame, angle_col: str = "angle") -> DataFrame:
     """Rotate each grey image by its ``angle_col`` degrees; size kept, values rounded."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            out = [
-                round_pixels(rotate_bilinear(np.asarray(g).reshape(h, w), a)).ravel()
-                for g, h, w, a in zip(b["gray"], b["height"], b["width"], b[angle_col])
-            ]
-            yield pd.DataFrame(
-                {"origin": b["origin"], "height": b["height"], "width": b["width"],
-                 angle_col: b[angle_col], "gray": out}
-            )
-
-    return gray.select("origin", "height", "width", angle_col, "gray").mapInPandas(
-        run, f"origin string, height int, width int, {angle_col} double, gray array<int>"
-    )
+    def turned(pixels: np.ndarray, height: int, width: int, angle: float) -> np.ndarray:
+        return round_pixels(rotate_bilinear(pixels.reshape(height, width), angle))
+
+    return map_pixels(gray, turned, ["gray", "height", "width", angle_col], ["origin", "height", "width", angle_col], "gray")
 
 
 def resize(gray: DataFrame, size: int = TARGET_SIZE) -> DataFrame:
     """Resize each grey image to size x size (bilinear, half-pixel centres), rounded ints."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            out = [
-                round_pixels(resize_bilinear(np.asarray(g).reshape(h, w), size, size)).ravel()
-                for g, h, w in zip(b["gray"], b["height"], b["width"])
-            ]
-            yield pd.DataFrame({"origin": b["origin"], "pixels": out})
+    def resized(pixels: np.ndarray, height: int, width: int) -> np.ndarray:
+        return round_pixels(resize_bilinear(pixels.reshape(height, width), size, size))
 
-    return gray.select("origin", "height", "width", "gray").mapInPandas(
-        run, "origin string, pixels array<int>"
-    )
+    return map_pixels(gray, resized, ["gray", "height", "width"], ["origin"], "pixels")
 
 
 def scale_pixels(resized: DataFrame, col: str = "pixels") -> DataFrame:

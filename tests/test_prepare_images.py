@@ -1,6 +1,10 @@
+import weakref
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from foldwise.operators.images import SLICE_IMAGES, map_pixels
 from foldwise.plans.images import prepare_images, without_nan
 
 SCHEMA = "origin string, height int, width int, n_channels int, mode int, data binary"
@@ -31,3 +35,17 @@ def test_nan_fails_the_job(spark):
     rows = spark.createDataFrame([([0.5, float("nan")],)], "pixels array<float>")
     with pytest.raises(Exception, match="NaN values in pixels"):
         rows.select(without_nan(F.col("pixels"))).collect()
+
+
+def test_few_results_are_held_at_a_time(spark):
+    made = []
+
+    def held(key):
+        pixels = np.zeros(1, np.int32)
+        made.append(weakref.ref(pixels))
+        pixels[0] = sum(one() is not None for one in made)
+        return pixels
+
+    rows = map_pixels(spark.range(0, 500, 1, 1), held, ["id"], ["id"], "pixels").collect()
+    assert [row.id for row in rows] == list(range(500))
+    assert max(row.pixels[0] for row in rows) <= 2 * SLICE_IMAGES
