@@ -26,6 +26,8 @@ from foldwise.session import Scratch
 
 BLOCK_DOCS = 256
 SEGMENT_TERMS = 1 << 21
+#: Rows of the index that are read at once; each can have some hundred kilobytes.
+GROUP_ROWS = 64
 #: Distinct terms over the items that are searched for in one pass.  Items are never split.
 ITEM_TERMS = 1 << 14
 PENDING = 1 << 16
@@ -114,7 +116,7 @@ def build_index(tables: Scratch, docs: DataFrame) -> Index:
         if held:
             yield segment(*map(np.concatenate, zip(*held)))
 
-    return Index(tables.table(docs.mapInArrow(index, INDEX)), n_docs)
+    return Index(tables.table(docs.mapInArrow(index, INDEX), group_rows=GROUP_ROWS), n_docs)
 
 
 class Items:

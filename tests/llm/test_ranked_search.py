@@ -2,8 +2,11 @@ import math
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 from foldwise.llm import ranked_search as search
 from foldwise.llm.ranked_search import benchmark_matches, ranked_search
+from foldwise.session import Scratch
 
 
 def terms(text):
@@ -46,3 +49,13 @@ def test_ties_odd_rows_and_many_passes(spark, monkeypatch):
     assert rows(ranked_search(docs_table, items_table, 5)) == expected([x[:2] for x in docs], dict.fromkeys(x[:2] for x in items), 5)
     assert ranked_search(docs_table.limit(0), items_table).collect() == []
     assert ranked_search(docs_table, items_table.limit(0)).collect() == []
+
+
+def test_few_rows_of_the_index_are_read_at_once(spark, monkeypatch):
+    monkeypatch.setattr(search, "GROUP_ROWS", 8, raising=False)
+    docs = spark.createDataFrame([(n, "word " * n) for n in range(1, 200)], "doc_id long, text string").coalesce(1)
+    with Scratch(spark, "index-test") as tables:
+        files = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in search.build_index(tables, docs).rows.inputFiles()]
+    groups = [file.row_group(k).num_rows for file in files for k in range(file.num_row_groups)]
+    assert sum(groups) > 40 and max(groups) <= 8
+
