@@ -38,7 +38,8 @@ def image_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     out_dir = out_dir or scratch_path(spark, "image-classifier")
     rows, _ = image_rows(spark, data_dir)
-    rows = rows.join(S.group_holdout(rows, "subject", GROUP_SHARE, SPLIT_SEED), "subject")
+    # Written once: every epoch reads the rows again.
+    rows = Scratch(spark, "image-holdout").table(rows.join(S.group_holdout(rows, "subject", GROUP_SHARE, SPLIT_SEED), "subject"), keep=True)
     held_out = rows.where("is_test")
     fit = IC.train(rows.where("NOT is_test"), held_out)
     spark.createDataFrame(fit.epochs, "epoch int, val_loss double, accuracy double").write.parquet(f"{out_dir}/log")
@@ -54,7 +55,8 @@ def fold_models(spark: SparkSession, rows: DataFrame, out_dir: str, k: int = GRO
     fold's subjects, so its metrics are marked as leaking.  The models and the
     table ``folds`` are saved under ``out_dir``.
     """
-    rows = rows.join(S.group_folds(rows, "subject", k, SPLIT_SEED), "subject")
+    # Written once: every epoch of every fold reads the rows again.
+    rows = Scratch(spark, "image-folds").table(rows.join(S.group_folds(rows, "subject", k, SPLIT_SEED), "subject"), keep=True)
     fits, found, start = [], [], None
     for fold in sorted(r.fold for r in rows.select("fold").distinct().collect()):
         held_out = rows.where(F.col("fold") == fold)

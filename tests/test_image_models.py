@@ -24,3 +24,15 @@ def test_warm_starts_are_marked_as_leaking(spark, data_dir, tmp_path):
     got = IM.warm_start_average(spark, data_dir, str(tmp_path)).collect()
     assert all(abs(sum(r.probs) - 1) < 1e-6 for r in got)
     assert all(r.leaking for r in spark.read.parquet(str(tmp_path / "folds")).collect())
+
+
+def test_epochs_read_written_rows(spark, small_dir, tmp_path, monkeypatch):
+    plans, train = [], IM.IC.train
+
+    def watched(rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().toString())
+        return train(rows, *args, max_epochs=1, **kwargs)
+
+    monkeypatch.setattr(IM.IC, "train", watched)
+    IM.fold_models(spark, IM.image_rows(spark, small_dir)[0], str(tmp_path))
+    assert plans and not any("Join" in plan for plan in plans)
