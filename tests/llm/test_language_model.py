@@ -18,7 +18,7 @@ def expected(rows, learned):
     used = [t for t, yes in zip(texts, learned) if yes]
     counts = Counter(w for t in used for w in t)
     pairs = Counter(p for t in used for p in zip([None, *t], t))
-    pairs = {p: middle(int(math.log2(n))) for p, n in pairs.items() if n > 1}
+    pairs = {p: middle(int(math.log2(n))) for p, n in pairs.items()}
     after = Counter()
     for (v, _), n in pairs.items():
         after[v] += n
@@ -48,6 +48,15 @@ def test_matches_counts_in_memory(spark, monkeypatch):
     assert sorted(rare, key=str) == sorted(((w[0], w[3], round(w[5], 6)) for w in want), key=str)
 
 
+def test_filter_size_and_frequent_words_do_not_change_scores(spark, monkeypatch):
+    rows = [(i, " ".join(f"w{i * j % 31}" for j in range(60))) for i in range(40)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    want = expected(rows, [i % 3 > 0 for i in range(40)])
+    compare(score_documents(df, F.col("doc_id") % 3 > 0, filter_bits=8), want)
+    monkeypatch.setattr("foldwise.llm.language_model.FREQUENT_WORDS", 4)
+    compare(score_documents(df, F.col("doc_id") % 3 > 0), want)
+
+
 def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert tuple(score_documents(df, F.lit(None)).first()) == (1, True, 3, 0, 0, 0.0, 0.0)
